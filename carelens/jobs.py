@@ -11,7 +11,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelens.plans import adherence, ingest
+from carelens.plans import adherence, football, hr, ingest, nps, property
 from carelens.sources.tables import Tables
 
 
@@ -50,3 +50,36 @@ missed_breakdown = job(adherence.missed_breakdown)
 compliance_category = job(adherence.compliance_category)
 compliance_weeks = job(adherence.compliance_weeks)
 streak_buckets = job(adherence.streak_buckets)
+
+# HR reporting
+annual_compensation = job(hr.annual_compensation)
+salary_grades = job(hr.salary_grades)
+employee_details_view = job(hr.employee_details_view)
+manager_hierarchy = job(hr.manager_hierarchy)
+departments_without_employees = job(hr.departments_without_employees)
+job_salary_extremes = job(hr.job_salary_extremes)
+above_department_average = job(hr.above_department_average)
+department_salary_stats = job(hr.department_salary_stats)
+same_department_as_u = job(hr.same_department_as_u)
+hr_integrity_check = job(hr.hr_integrity_check)
+employee_tenure = job(hr.employee_tenure)
+
+# Football
+match_results = job(football.match_results)
+league_season_ranking = job(football.league_season_ranking)
+team_heavy_losses = job(football.team_heavy_losses)
+league_vs_overall_goals = job(football.league_vs_overall_goals)
+running_goal_totals = job(football.running_goal_totals)
+season_month_max = job(football.season_month_max)
+
+# Property register
+property_clean = job(property.property_clean)
+property_duplicates = job(property.property_duplicates)
+null_profile = job(property.null_profile)
+vacancy_value_counts = job(property.vacancy_value_counts)
+
+# Score survey
+nps_categories = job(nps.nps_categories)
+nps_crosstab_counts = job(nps.nps_crosstab_counts)
+nps_crosstab_props = job(nps.nps_crosstab_props)
+nps_segment_means = job(nps.nps_segment_means)
