@@ -11,7 +11,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelens.plans import adherence, football, hr, ingest, nps, property
+from carelens.plans import activity, adherence, device_logs, engagement, football, hr, ingest, nps, property
 from carelens.sources.tables import Tables
 
 
@@ -83,3 +83,37 @@ nps_categories = job(nps.nps_categories)
 nps_crosstab_counts = job(nps.nps_crosstab_counts)
 nps_crosstab_props = job(nps.nps_crosstab_props)
 nps_segment_means = job(nps.nps_segment_means)
+
+# Activity and churn
+churn_monthly = job(activity.churn_monthly)
+churn_rate = job(activity.churn_rate)
+churn_reactivation = job(activity.churn_reactivation)
+lifecycle_label = job(activity.lifecycle_label)
+mau = job(activity.mau)
+mau_approx = job(activity.mau_approx)
+dau = job(activity.dau)
+new_users_by_day = job(activity.new_users_by_day)
+completion_rate = job(activity.completion_rate)
+segment_totals = job(activity.segment_totals)
+method_counts = job(activity.method_counts)
+
+# Device log
+error_ratio = job(device_logs.error_ratio)
+error_breakdown = job(device_logs.error_breakdown)
+retry_avg = job(device_logs.retry_avg)
+next_action_mode = job(device_logs.next_action_mode)
+error_days = job(device_logs.error_days)
+
+# Referral, programme and messaging engagement
+referral_funnel = job(engagement.referral_funnel)
+funnel_counts = job(engagement.funnel_counts)
+activation_time_stats = job(engagement.activation_time_stats)
+activation_median_approx = job(engagement.activation_median_approx)
+decision_aid_complete = job(engagement.decision_aid_complete)
+message_engagement = job(engagement.message_engagement)
+message_rates = job(engagement.message_rates)
+program_progress = job(engagement.program_progress)
+task_counts_last7 = job(engagement.task_counts_last7)
+daily_task_counts = job(engagement.daily_task_counts)
+weekly_active_list = job(engagement.weekly_active_list)
+onboarding_answers = job(engagement.onboarding_answers)
