@@ -11,8 +11,12 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelens.plans import activity, adherence, device_logs, engagement, football, hr, ingest, nps, property
+from carelens.plans import (
+    activity, adherence, device_logs, engagement, football, hr, ingest, nps, pages, property,
+    quality, survey,
+)
 from carelens.sources.tables import Tables
+from carelens.streaming import jobs as stream_jobs
 
 
 def job(plan: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -50,6 +54,7 @@ missed_breakdown = job(adherence.missed_breakdown)
 compliance_category = job(adherence.compliance_category)
 compliance_weeks = job(adherence.compliance_weeks)
 streak_buckets = job(adherence.streak_buckets)
+cohort_profile = job(adherence.cohort_profile)
 
 # HR reporting
 annual_compensation = job(hr.annual_compensation)
@@ -117,3 +122,27 @@ task_counts_last7 = job(engagement.task_counts_last7)
 daily_task_counts = job(engagement.daily_task_counts)
 weekly_active_list = job(engagement.weekly_active_list)
 onboarding_answers = job(engagement.onboarding_answers)
+
+# Likert survey statistics
+survey_scale_scores = job(survey.survey_scale_scores)
+mahalanobis_outliers = job(survey.mahalanobis_outliers)
+corr_matrix = job(survey.corr_matrix)
+pairwise_regression = job(survey.pairwise_regression)
+ols_table = job(survey.ols_table)
+mediation_single = job(survey.mediation_single)
+mediation_parallel = job(survey.mediation_parallel)
+fdr_bh = job(survey.fdr_bh)
+qq_points = job(survey.qq_points)
+survey_demographics = job(survey.survey_demographics)
+
+# Streams (drained to the end of the available input)
+event_stream_ingest = stream_jobs.event_stream_ingest
+vital_stream_dedup = stream_jobs.vital_stream_dedup
+event_stream_daily_counts = stream_jobs.event_stream_daily_counts
+
+# Data quality
+events_quality_report = job(quality.events_quality_report)
+
+# Web pages
+html_links = job(pages.html_links)
+html_class_text = job(pages.html_class_text)

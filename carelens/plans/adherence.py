@@ -355,3 +355,31 @@ def streak_buckets(t: Tables) -> DataFrame:
     return joined.select("source_id", "region", "entry_pattern",
                          *[F.when(rule(s), 1).otherwise(0).cast("bigint").alias(name)
                            for name, rule in STREAK_BUCKETS])
+
+
+def cohort_profile(t: Tables) -> DataFrame:
+    """One wide row per patient: entry profile, streaks, weekday, status, rates, log errors."""
+    from carelens.plans.device_logs import error_ratio
+
+    errors = error_ratio(t).select("source_id", "reading_errors", "pairing_errors",
+                                   "login_failed", "reading_error_ratio")
+    weeks = compliance_weeks(t).select("source_id", "week_count", "perfect_weeks", "full_weeks",
+                                       "partial_weeks", "low_weeks", "non_weeks")
+    p = (entry_profile(t)
+         .join(streaks(t), "source_id", "left")
+         .join(worst_weekday(t), "source_id", "left")
+         .join(latest_status(t), "source_id", "left")
+         .join(compliance_category(t).drop("last_day"), "source_id", "left")
+         .join(weeks, "source_id", "left")
+         .join(errors, "source_id", "left"))
+    return p.fillna(0, subset=["reading_errors", "pairing_errors", "login_failed"])
+
+
+def write_daily_table(t: Tables, destination: str) -> None:
+    """Overwrite the daily adherence table, partitioned by month."""
+    (adherence_daily(t).withColumn("month", F.trunc("day", "month"))
+     .write.mode("overwrite").partitionBy("month").parquet(destination))
+
+
+def write_cohort_table(t: Tables, destination: str) -> None:
+    cohort_profile(t).write.mode("overwrite").parquet(destination)

@@ -14,8 +14,22 @@ SESSION_DEFAULTS = {
 }
 
 
+def ship_library() -> None:
+    """Send this package's Python functions to executors by value.
+
+    Pandas UDFs and grouped-map functions defined in the package then run on
+    executors that do not have the package installed.
+    """
+    from pyspark import cloudpickle
+
+    import carelens
+
+    cloudpickle.register_pickle_by_value(carelens)
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs rely on (UTC, AQE)."""
+    ship_library()
     for key, value in SESSION_DEFAULTS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
