@@ -1 +1,17 @@
-"""Query plans, grouped by subject.  Each plan is a function of ``Tables``."""
+"""Query plans, grouped by subject.  Each plan is a function of ``Tables``.
+
+Next to the modules, ``<query>.sql`` files hold reference SQL (DuckDB
+dialect, input tables as views named after them) for the queries whose
+result plain SQL can state; the test-suite compares each job with it.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def reference_sql() -> dict[str, str]:
+    """Reference SQL per query name."""
+    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
