@@ -140,7 +140,8 @@ def _with_count_between(t: Tables, rows: DataFrame, lo_days: int, hi_days: int,
               .distinct().withColumn("_cnt", F.lit(0).cast("bigint"))
               .withColumn("_probe", F.lit(True)))
     w = Window.partitionBy("source_id").orderBy("_dn").rangeBetween(lo_days, hi_days - 1)
-    answered = (counts.unionByName(probes).withColumn(out, F.sum("_cnt").over(w))
+    answered = (counts.unionByName(probes)
+                .withColumn(out, F.coalesce(F.sum("_cnt").over(w), F.lit(0)).cast("bigint"))
                 .filter(F.col("_probe")).select("source_id", "_dn", out))
     return (rows.withColumn("_dn", _day_number(F.to_date("treatment_time")))
                 .join(answered, ["source_id", "_dn"], "left").drop("_dn"))
