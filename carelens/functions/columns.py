@@ -10,7 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-EXACT = T.DecimalType(38, 0)
+# Counts as exact decimals.  decimal(20,0) operands keep 18 fractional digits
+# in a quotient (decimal(38,0) would be cut to 6 and round twice).
+EXACT = T.DecimalType(20, 0)
 
 
 def col_or_name(c) -> Column:

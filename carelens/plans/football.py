@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelens.functions.columns import exact_ratio
+from carelens.functions.columns import EXACT, exact_ratio
 from carelens.sources.tables import Tables
 
 
@@ -73,9 +73,8 @@ def league_vs_overall_goals(t: Tables) -> DataFrame:
     overall = s.agg(F.sum("goals").alias("_all_goals"), F.count(F.lit(1)).alias("_all_n"))
     g = s.groupBy("country_id").agg(F.sum("goals").alias("_goals"), F.count(F.lit(1)).alias("_n"))
     g = g.crossJoin(F.broadcast(overall))
-    exact = "decimal(38,18)"
-    league = F.col("_goals").cast(exact) / F.col("_n").cast(exact)
-    whole = F.col("_all_goals").cast(exact) / F.col("_all_n").cast(exact)
+    league = F.col("_goals").cast(EXACT) / F.col("_n").cast(EXACT)
+    whole = F.col("_all_goals").cast(EXACT) / F.col("_all_n").cast(EXACT)
     return g.select("country_id",
                     F.round(league, 2).cast("double").alias("league_avg"),
                     F.round(whole, 2).cast("double").alias("overall_avg"),
