@@ -139,6 +139,7 @@ survey_demographics = job(survey.survey_demographics)
 event_stream_ingest = stream_jobs.event_stream_ingest
 vital_stream_dedup = stream_jobs.vital_stream_dedup
 event_stream_daily_counts = stream_jobs.event_stream_daily_counts
+adherence_daily_incremental = stream_jobs.adherence_daily_incremental
 
 # Data quality
 events_quality_report = job(quality.events_quality_report)

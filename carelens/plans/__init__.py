@@ -12,6 +12,13 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
+# Queries whose result is by definition that of another query: the daily
+# table kept current batch by batch equals the one computed in one pass.
+SAME_RESULT = {"adherence_daily_incremental": "adherence_daily"}
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per query name."""
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    sql = {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    sql.update({name: sql[other] for name, other in SAME_RESULT.items()})
+    return sql

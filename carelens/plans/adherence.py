@@ -80,6 +80,23 @@ def daily_counts(t: Tables) -> DataFrame:
     return t.derived("daily_counts", build)
 
 
+def timeline_rows(starts: DataFrame, counts: DataFrame, last_day) -> DataFrame:
+    """Daily rows from each patient's ``first_day`` to ``last_day``.
+
+    ``starts`` holds source_id, region, sup_* and first_day per patient,
+    ``counts`` the taken_* counts per (source_id, day) and ``last_day`` is a
+    one-row frame or a date Column.
+    """
+    spine = calendar_spine(starts, "source_id", "first_day", last_day)
+    daily = spine.join(counts, ["source_id", "day"], "left")
+    cols = ["source_id", "day", "region"]
+    for m in SHORT:
+        taken = F.coalesce(_taken(m), F.lit(0)).cast("bigint")
+        cols += [_sup(m).cast("int").alias(f"sup_{m}"), taken.alias(f"taken_{m}"),
+                 F.greatest(_sup(m) - taken, F.lit(0)).cast("int").alias(f"missed_{m}")]
+    return daily.select(*cols)
+
+
 def adherence_daily(t: Tables) -> DataFrame:
     """Expected, taken and missed readings per measure on every care day."""
     def build():
@@ -87,14 +104,7 @@ def adherence_daily(t: Tables) -> DataFrame:
         firsts = counts.groupBy("source_id").agg(F.min("day").alias("first_day"))
         last = counts.agg(F.max("day").alias("last_day"))
         starts = cohort(t).join(firsts, "source_id", "inner")
-        spine = calendar_spine(starts, "source_id", "first_day", last)
-        daily = spine.join(counts, ["source_id", "day"], "left")
-        cols = ["source_id", "day", "region"]
-        for m in SHORT:
-            taken = F.coalesce(_taken(m), F.lit(0)).cast("bigint")
-            cols += [_sup(m).cast("int").alias(f"sup_{m}"), taken.alias(f"taken_{m}"),
-                     F.greatest(_sup(m) - taken, F.lit(0)).cast("int").alias(f"missed_{m}")]
-        return daily.select(*cols)
+        return timeline_rows(starts, counts, last)
     return t.derived("adherence_daily", build)
 
 

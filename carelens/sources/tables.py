@@ -35,6 +35,12 @@ class Tables:
             reader = reader.schema(schema)
         return reader.parquet(self.location(name))
 
+    def with_table(self, name: str, frame: DataFrame) -> Tables:
+        """The same inputs with table ``name`` replaced by ``frame``."""
+        other = Tables(self.spark, self.path)
+        other._memo[f"table:{name}"] = frame
+        return other
+
     def derived(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Memoise an intermediate frame under ``key`` for this job."""
         if key not in self._memo:
