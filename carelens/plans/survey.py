@@ -22,6 +22,7 @@ from carelens.functions.stats import normal_cdf, normal_quantile, t_p_value, t_q
     t_two_sided_p
 from carelens.sources.schemas import SURVEY_SCALES
 from carelens.sources.tables import Tables
+from carelens.streaming.storage import shared_root
 
 SCALES = [name for name, _k, _top in SURVEY_SCALES]
 # Reverse-worded items and the highest answer of their scale.
@@ -62,6 +63,20 @@ def survey_scale_scores(t: Tables) -> DataFrame:
     return t.derived("survey_scale_scores", build)
 
 
+def _scores_table(t: Tables) -> DataFrame:
+    """Scale scores written once to the checkpoint folder.
+
+    Every statistic reads the scores several times (moments, distances,
+    then its own aggregate).  Reading the narrow written table keeps those
+    plans small and avoids rescanning all item columns for each of them;
+    it also cuts the lineage the statistics depend on.
+    """
+    def build():
+        shared_root(t.spark)
+        return survey_scale_scores(t).checkpoint(eager=True)
+    return t.derived("scores_table", build)
+
+
 def _moments(df: DataFrame, cols: list[str]) -> tuple[int, np.ndarray, np.ndarray]:
     """n, mean vector and sample covariance of ``cols`` from one aggregate."""
     aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(c).alias(f"m_{c}") for c in cols]
@@ -75,26 +90,29 @@ def _moments(df: DataFrame, cols: list[str]) -> tuple[int, np.ndarray, np.ndarra
     return int(row["n"]), mean, cov
 
 
-def mahalanobis_outliers(t: Tables, variables: list[str] = OUTLIER_VARIABLES,
-                         chi2_df: int = OUTLIER_DF, alpha: float = OUTLIER_ALPHA) -> DataFrame:
+def _with_distance(t: Tables, variables: list[str], chi2_df: int, alpha: float) -> DataFrame:
+    """Scale scores with Mahalanobis D², its chi-square tail p and the outlier flag."""
     def build():
-        s = survey_scale_scores(t)
+        s = _scores_table(t)
         _n, mean, cov = _moments(s, variables)
         inv = np.linalg.inv(cov)
-        centred = [F.col(v) - F.lit(float(m)) for v, m in zip(variables, mean)]
-        d2 = None
-        for i in range(len(variables)):
-            for j in range(len(variables)):
-                term = centred[i] * centred[j] * F.lit(float(inv[i, j]))
-                d2 = term if d2 is None else d2 + term
+        centred = [f"({v} - {float(m)!r}D)" for v, m in zip(variables, mean)]
+        d2 = " + ".join(f"{centred[i]} * {centred[j]} * {float(inv[i, j])!r}D"
+                        for i in range(len(variables)) for j in range(len(variables)))
         half = F.col("d2") / 2
         # Upper chi-square tail for even degrees of freedom (closed form).
         tail = F.exp(-half) * sum_series(half, chi2_df // 2)
-        return s.select("respondent_id", d2.alias("d2")).withColumn("p", tail).withColumn(
+        return s.selectExpr("*", f"{d2} AS d2").withColumn("p", tail).withColumn(
             "outlier", F.col("p") < F.lit(alpha))
     if chi2_df % 2:
         raise ValueError("the closed-form chi-square tail needs an even df")
-    return t.derived(f"mahalanobis:{variables}:{chi2_df}:{alpha}", build)
+    return t.derived(f"distance:{variables}:{chi2_df}:{alpha}", build)
+
+
+def mahalanobis_outliers(t: Tables, variables: list[str] = OUTLIER_VARIABLES,
+                         chi2_df: int = OUTLIER_DF, alpha: float = OUTLIER_ALPHA) -> DataFrame:
+    return _with_distance(t, variables, chi2_df, alpha).select("respondent_id", "d2", "p",
+                                                               "outlier")
 
 
 def sum_series(half: F.Column, terms: int) -> F.Column:
@@ -109,9 +127,9 @@ def sum_series(half: F.Column, terms: int) -> F.Column:
 
 def clean_scores(t: Tables) -> DataFrame:
     """Scale scores of respondents that are not multivariate outliers."""
-    return t.derived("clean_scores", lambda: survey_scale_scores(t).join(
-        mahalanobis_outliers(t).filter(~F.col("outlier")).select("respondent_id"),
-        "respondent_id", "left_semi"))
+    return t.derived("clean_scores", lambda: _with_distance(
+        t, OUTLIER_VARIABLES, OUTLIER_DF, OUTLIER_ALPHA).filter(~F.col("outlier")).select(
+        "respondent_id", "gender", "age", *SCALES))
 
 
 def corr_matrix(t: Tables) -> DataFrame:
@@ -185,13 +203,37 @@ OLS_SCHEMA = T.StructType([T.StructField(n, ty, True) for n, ty in [
     ("adj_r2", T.DoubleType())]])
 
 
+def _masked_moments(df: DataFrame, models: list[list[str]]) -> list[tuple]:
+    """``_moments`` of each column list over its own complete rows, in one aggregate.
+
+    Each model keeps the rows where all of its columns are non-null; the
+    values of other rows are masked to NULL, which every aggregate skips.
+    """
+    aggs = []
+    for k, cols in enumerate(models):
+        keep = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+        aggs.append(f"count_if({keep}) AS n{k}")
+        aggs += [f"avg(CASE WHEN {keep} THEN {c} END) AS m{k}_{i}" for i, c in enumerate(cols)]
+        aggs += [f"covar_samp(CASE WHEN {keep} THEN {cols[i]} END, "
+                 f"CASE WHEN {keep} THEN {cols[j]} END) AS c{k}_{i}_{j}"
+                 for i, j in itertools.combinations_with_replacement(range(len(cols)), 2)]
+    row = df.selectExpr(*aggs).first()
+    out = []
+    for k, cols in enumerate(models):
+        mean = np.array([row[f"m{k}_{i}"] for i in range(len(cols))], dtype=float)
+        cov = np.zeros((len(cols), len(cols)))
+        for i, j in itertools.combinations_with_replacement(range(len(cols)), 2):
+            cov[i, j] = cov[j, i] = row[f"c{k}_{i}_{j}"]
+        out.append((int(row[f"n{k}"]), mean, cov))
+    return out
+
+
 def ols_table(t: Tables, models: list[tuple[str, list[str]]] = REGRESSION_MODELS) -> DataFrame:
     s = clean_scores(t)
+    columns = [[outcome] + predictors for outcome, predictors in models]
     rows = []
-    for outcome, predictors in models:
-        names = [outcome] + predictors
-        data = s.select(*names).dropna()
-        n, mean, cov = _moments(data, names)
+    for (outcome, predictors), names, (n, mean, cov) in zip(
+            models, columns, _masked_moments(s, columns)):
         fit = _fit(n, mean, cov, names, outcome, predictors)
         for term in ["Intercept"] + predictors:
             coef, se, tval, p, lo, hi = _term_row(fit, term)
