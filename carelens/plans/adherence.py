@@ -24,6 +24,7 @@ from carelens.operators.timeline import (
 )
 from carelens.plans.ingest import MEASURES, active_patients, current_prescription, local_day
 from carelens.sources.tables import Tables
+from carelens.streaming.storage import shared_root
 
 EXCLUDED_REGION = "PRD-3"
 
@@ -368,9 +369,17 @@ def streak_buckets(t: Tables) -> DataFrame:
 
 
 def cohort_profile(t: Tables) -> DataFrame:
-    """One wide row per patient: entry profile, streaks, weekday, status, rates, log errors."""
+    """One wide row per patient: entry profile, streaks, weekday, status, rates, log errors.
+
+    Seven per-patient aggregates read the daily timeline, each with its own
+    columns, so their plans would not share exchanges: the timeline is
+    written once to the checkpoint folder and all of them read that.
+    """
     from carelens.plans.device_logs import error_ratio
 
+    shared_root(t.spark)
+    t = t.with_derived("adherence_daily", adherence_daily(t).checkpoint(eager=True))
+
     errors = error_ratio(t).select("source_id", "reading_errors", "pairing_errors",
                                    "login_failed", "reading_error_ratio")
     weeks = compliance_weeks(t).select("source_id", "week_count", "perfect_weeks", "full_weeks",

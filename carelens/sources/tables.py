@@ -41,6 +41,13 @@ class Tables:
         other._memo[f"table:{name}"] = frame
         return other
 
+    def with_derived(self, key: str, frame: DataFrame) -> Tables:
+        """The same inputs and intermediates with ``key`` pinned to ``frame``."""
+        other = Tables(self.spark, self.path)
+        other._memo = dict(self._memo)
+        other._memo[key] = frame
+        return other
+
     def derived(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Memoise an intermediate frame under ``key`` for this job."""
         if key not in self._memo:
