@@ -225,10 +225,20 @@ def active_at_least_n(t: Tables, window_rows: int = 7) -> DataFrame:
     return s.select(*cols)
 
 
-def status_with_flags(t: Tables) -> DataFrame:
-    return t.derived("status_with_flags", lambda: adherence_status(t).join(
-        activity_flags(t).select("source_id", "day", "is_active", "is_churned"),
-        ["source_id", "day"], "inner"))
+def status_with_flags(t: Tables, active_limit: int = 7, churn_limit: int = 30) -> DataFrame:
+    """Status rows with the activity flags, in one pass over the timeline."""
+    def build():
+        missed = F.col("status") == F.lit(MISSED)
+        s = run_length_staged(adherence_status(t).withColumn("_missed", missed),
+                              "_missed", "source_id", "_run")
+        run = F.col("_run")
+        return s.select(
+            "source_id", "day", "region", "day_of_week", "status",
+            F.when((run <= active_limit) | ~missed, F.lit("Active")).otherwise(F.lit("Inactive"))
+             .alias("is_active"),
+            F.when(missed & (run > churn_limit), F.lit("Churned")).otherwise(F.lit("Not Churned"))
+             .alias("is_churned"))
+    return t.derived(f"status_with_flags:{active_limit}:{churn_limit}", build)
 
 
 def streaks(t: Tables) -> DataFrame:
