@@ -69,6 +69,16 @@ def doc_ids(table: pa.Table) -> np.ndarray:
     return table["doc_id"].fill_null(ID_IF_NULL).to_numpy().astype(np.int64)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on: small numbers then compress to little."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpacked(raw: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(width, -1).T).view(kind).reshape(-1)
+
+
 def deal(keys: np.ndarray, buckets: int, vals: np.ndarray | None = None, width: type = np.uint64) -> Iterator[dict]:
     """Messages with the sorted, distinct ``keys``, split by the bucket that owns them.
 
@@ -76,12 +86,18 @@ def deal(keys: np.ndarray, buckets: int, vals: np.ndarray | None = None, width:
     it still tells keys apart but for about one in a thousand, enough
     for a sieve.
     """
+    steps = np.diff(keys, prepend=np.uint64(0))  # between sorted keys, smaller numbers than the keys
     edges = np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64)
     cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
     for bucket, (a, b) in enumerate(zip(cuts, cuts[1:])):
         if b > a:
-            yield {"bucket": bucket, "keys": keys[a:b].astype(width).tobytes(),
-                   "vals": None if vals is None else vals[a:b].tobytes()}
+            steps[a] = keys[a]
+            yield {"bucket": bucket, "keys": packed(steps[a:b]) if width is np.uint64 else keys[a:b].astype(width).tobytes(),
+                   "vals": None if vals is None else packed(vals[a:b])}
+
+
+def dealt_keys(raw: bytes, width: type = np.uint64) -> np.ndarray:
+    return np.cumsum(unpacked(raw, np.uint64), dtype=np.uint64) if width is np.uint64 else np.frombuffer(raw, width)
 
 
 def _sent(table: pa.Table, emit) -> pa.Table:
@@ -102,14 +118,13 @@ def answer(sent: DataFrame, decide: Callable[[np.ndarray, np.ndarray | None, np.
     """
     def bucket(table: pa.Table) -> pa.Table:
         notes, raw = table["note"].to_pylist(), table["keys"].to_pylist()
-        keys = [np.frombuffer(k, width) for k in raw]
-        vals = [np.frombuffer(v, val_type) for v in table["vals"].to_pylist() if v is not None]
+        keys = [dealt_keys(k, width) for k in raw]
+        vals = [unpacked(v, val_type) for v in table["vals"].to_pylist() if v is not None]
         sizes = np.array([len(k) for k in keys], np.int64)
         sender = np.repeat(np.arange(len(keys)), sizes)
         out = decide(np.concatenate(keys), np.concatenate(vals) if vals else None, sender) if sizes.sum() else np.empty(0, bool)
         cuts = np.concatenate([[0], np.cumsum(sizes)])
-        pack = np.packbits if out.dtype == bool else np.asarray
-        replies = [pack(out[a:b]).tobytes() for a, b in zip(cuts, cuts[1:])]
+        replies = [np.packbits(out[a:b]).tobytes() if out.dtype == bool else packed(out[a:b]) for a, b in zip(cuts, cuts[1:])]
         return pa.table({"block": table["block"].combine_chunks(), "bucket": table["bucket"].combine_chunks(),
                          "reply": pa.array(replies, pa.binary()), "note": pa.array(notes, pa.binary())})
 
@@ -123,7 +138,7 @@ def read_replies(replies: pa.Table, keys: np.ndarray, buckets: int, kind: type =
     at = 0
     for message in deal(keys, buckets, width=np.uint8):
         size, raw = len(message["keys"]), got[message["bucket"]]
-        out[at:at + size] = np.unpackbits(np.frombuffer(raw, np.uint8), count=size) if kind is bool else np.frombuffer(raw, kind)
+        out[at:at + size] = np.unpackbits(np.frombuffer(raw, np.uint8), count=size) if kind is bool else unpacked(raw, kind)
         at += size
     return out
 

@@ -75,10 +75,10 @@ def training_totals(docs: DataFrame, buckets: int = 64) -> tuple[int, int]:
             rows = list(blocks.deal(keys[counts > 0], buckets, counts[counts > 0]))
             yield pa.record_batch({"bucket": pa.array([r["bucket"] for r in rows], pa.int32()),
                                    "keys": pa.array([r["keys"] for r in rows], pa.binary()),
-                                   "tokens": pa.array([int(np.frombuffer(r["vals"], np.int64).sum()) for r in rows], pa.int64())})
+                                   "tokens": pa.array([int(blocks.unpacked(r["vals"], np.int64).sum()) for r in rows], pa.int64())})
 
     def distinct(table: pa.Table) -> pa.Table:
-        keys = np.unique(np.concatenate([np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]))
+        keys = np.unique(np.concatenate([blocks.dealt_keys(k) for k in table["keys"].to_pylist()]))
         return pa.table({"n": [len(keys)], "tokens": [sum(table["tokens"].to_pylist())]})
 
     found = docs.select("text", "held_out").mapInArrow(count, "bucket int, keys binary, tokens long")
@@ -94,11 +94,11 @@ def walk(sequence: _Sequence, arcs: list[np.ndarray], weights: list[np.ndarray],
     shorten the context.  The state is the length of the context carried along.
     """
     longest = len(arcs) - 1
-    columns = [list(zip(a.tolist(), w.tolist(), f.tolist())) for a, w, f in zip(arcs, weights, fails)]
     out = np.zeros(len(sequence.first) - 1)
     for text, (a, b) in enumerate(zip(sequence.first.tolist(), sequence.first[1:].tolist())):
+        columns = [list(zip(*(x[a + 1:b].tolist() for x in level))) for level in zip(arcs, weights, fails)]
         total, state = 0.0, min(1, longest)
-        for at in range(a + 1, b):
+        for at in range(b - a - 1):
             known, weight, fail = columns[state][at]
             while not known:
                 total += fail
