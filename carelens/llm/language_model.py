@@ -122,7 +122,7 @@ def text_scores(docs: DataFrame, order: int = 2, strength: float = 50.0, id_col:
     """
     held_out = is_held_out(F.col(f"`{id_col}`"))
     total, distinct = training_totals(docs.select(F.col(f"`{text_col}`").cast("string").alias("text"), held_out.alias("held_out")))
-    dealt = blocks.blocks_of(docs, id_col, text_col)
+    dealt = blocks.blocks_of(docs, id_col, text_col, block_bytes=5 << 20)
     dealt = blocks.Blocks(dealt.frame.withColumn("held_out", is_held_out(F.col("doc_id"))), dealt.buckets)
     buckets = dealt.buckets
 
