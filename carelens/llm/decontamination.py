@@ -211,3 +211,9 @@ def benchmark_decontamination(spark: SparkSession, path: str) -> DataFrame:
         "doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", F.array_sort("items")), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"),
         F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that hold no benchmark phrase."""
+    hit = saved(contamination(docs, benchmark).where(F.size("hits") > 0).select("doc_id"), "contaminated")
+    return docs.join(hit, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -158,3 +158,20 @@ def line_dedup(spark: SparkSession, path: str) -> DataFrame:
     """Documents without the lines that ten or more documents share."""
     found = frequent_lines_removed(spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "text"))
     return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, text_col: str = "text") -> DataFrame:
+    """The documents with their own columns, their texts without frequent lines.
+
+    ``n_chars``, where there is one, follows the text.
+    """
+    found = frequent_lines_removed(docs, min_docs, text_col=text_col)
+
+    def column(name):
+        if name == text_col:
+            return F.col("kept").alias(name)
+        if name == "n_chars":
+            return F.char_length("kept").cast(docs.schema[name].dataType).alias(name)
+        return F.col(f"row.`{name}`")
+
+    return found.select(*(column(c) for c in docs.columns))
