@@ -1,7 +1,8 @@
 """Published jobs: one callable ``(spark, path, **params) -> DataFrame`` each.
 
-``path`` is a folder holding the input tables as ``<name>.parquet``.  Each
-job returns a lazy DataFrame; nothing is collected to the driver.
+``path`` is a folder holding the input tables as ``<name>.parquet``.  Most jobs
+only build a plan.  The stream, survey-statistics and cohort jobs also run work
+when they are called, and write intermediate tables to the shared folder.
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ session_vitals = job(ingest.session_vitals)
 adherence_daily = job(adherence.adherence_daily)
 adherence_weekly = job(adherence.adherence_weekly)
 adherence_monthly = job(adherence.adherence_monthly)
+miss_rates = job(adherence.miss_rates)
 adherence_status = job(adherence.adherence_status)
 adherence_status_lenient = job(adherence.adherence_status_lenient)
 running_compliance = job(adherence.running_compliance)
@@ -98,6 +100,7 @@ mau = job(activity.mau)
 mau_approx = job(activity.mau_approx)
 dau = job(activity.dau)
 new_users_by_day = job(activity.new_users_by_day)
+cumulative_users = job(activity.cumulative_users)
 completion_rate = job(activity.completion_rate)
 segment_totals = job(activity.segment_totals)
 method_counts = job(activity.method_counts)
@@ -107,6 +110,7 @@ error_ratio = job(device_logs.error_ratio)
 error_breakdown = job(device_logs.error_breakdown)
 retry_avg = job(device_logs.retry_avg)
 next_action_mode = job(device_logs.next_action_mode)
+next_actions_list = job(device_logs.next_actions_list)
 error_days = job(device_logs.error_days)
 
 # Referral, programme and messaging engagement
@@ -134,6 +138,7 @@ mediation_parallel = job(survey.mediation_parallel)
 fdr_bh = job(survey.fdr_bh)
 qq_points = job(survey.qq_points)
 survey_demographics = job(survey.survey_demographics)
+value_label_decode = job(survey.value_label_decode)
 
 # Streams (drained to the end of the available input)
 event_stream_ingest = stream_jobs.event_stream_ingest

@@ -232,6 +232,11 @@ def new_users_by_day(t: Tables) -> DataFrame:
                        F.sum("new_users").over(w).cast("bigint").alias("cumulative_users"))
 
 
+def cumulative_users(t: Tables) -> DataFrame:
+    """Per care day and region, the distinct patients seen so far."""
+    return new_users_by_day(t).select("day", "region", "cumulative_users")
+
+
 def completion_rate(t: Tables) -> DataFrame:
     r = _readings_with_region(t).filter(F.col("care_day").isNotNull())
     daily = r.groupBy("care_day").agg(F.count_distinct("source_id").alias("daily_users"))

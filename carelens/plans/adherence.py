@@ -137,6 +137,13 @@ def adherence_monthly(t: Tables) -> DataFrame:
                       for m in SHORT])
 
 
+def miss_rates(t: Tables) -> DataFrame:
+    """Per patient and month, the share of expected readings missed, by measure."""
+    names = {"bp": SHORT[0], **{m: m for m in SHORT[1:]}}
+    return adherence_monthly(t).select("source_id", "month", *[
+        F.col(f"miss_rate_{m}").alias(f"{name}_miss_rate") for name, m in names.items()])
+
+
 def strict_status() -> F.Column:
     """Strict ladder: all matched; took more; some taken; nothing taken."""
     return (F.when(_all([_sup(m) == _taken(m) for m in SHORT]), F.lit(CORRECT))

@@ -226,13 +226,21 @@ def patient_time_zone(t: Tables) -> DataFrame:
     return t.derived("patient_time_zone", build)
 
 
+def known_zone(t: Tables, column: str) -> F.Column:
+    """The zone name, or null for one that Spark can't convert to."""
+    names = [str(z) for z in t.spark._jvm.java.time.ZoneId.getAvailableZoneIds()]
+    zone = F.col(column)
+    return F.when(zone.isin(names) | zone.rlike(r"^[+-](0\d|1[0-7]):[0-5]\d$"), zone)
+
+
 def local_day(t: Tables) -> DataFrame:
     """Each distinct reading of a real patient with its local time and care day."""
     def build():
-        readings = earliest_per_key(
-            vital_rows(t).filter(F.col("vital_id").isNotNull()), ["vital_id"],
-            "received_at", "event_id")
-        zones = patient_time_zone(t).select("source_id", F.col("time_zone").alias("zone"))
+        zones = patient_time_zone(t).select("source_id", known_zone(t, "time_zone").alias("zone"))
+        # Patients first: a copy sent under an unknown device must not win.
+        own = vital_rows(t).filter(F.col("vital_id").isNotNull()).join(
+            zones.select("source_id"), "source_id", "left_semi")
+        readings = earliest_per_key(own, ["vital_id"], "received_at", "event_id")
         joined = readings.join(zones, "source_id", "inner")
         local_ts = F.from_utc_timestamp(F.col("event_ts"), F.col("zone"))
         return joined.select(

@@ -53,7 +53,7 @@ def nps_crosstab_counts(t: Tables) -> DataFrame:
 def nps_crosstab_props(t: Tables) -> DataFrame:
     c = nps_crosstab_counts(t)
     total = F.sum("responses").over(Window.partitionBy("year", "account_type"))
-    return c.select("year", "account_type", "category", (F.col("responses") / total).alias("share"))
+    return c.select("year", "account_type", "category", F.try_divide("responses", total).alias("share"))
 
 
 def nps_segment_means(t: Tables) -> DataFrame:
@@ -62,5 +62,5 @@ def nps_segment_means(t: Tables) -> DataFrame:
     return rows.groupBy("year", "account_type").agg(
         F.count("nps_val").alias("responses"),
         F.avg("nps_val").alias("mean_score"),
-        (F.lit(100.0) * (F.count(F.when(cat == "promoters", 1)) - F.count(F.when(cat == "detractors", 1)))
-         / F.count(cat)).alias("nps"))
+        F.try_divide(F.lit(100.0) * (F.count(F.when(cat == "promoters", 1)) - F.count(F.when(cat == "detractors", 1))),
+                     F.count(cat)).alias("nps"))

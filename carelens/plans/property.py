@@ -88,7 +88,8 @@ def vacancy_value_counts(t: Tables) -> DataFrame:
     s = t.property_sales.filter(F.col("sold_as_vacant").isNotNull())
     return (s.groupBy(F.col("sold_as_vacant").alias("raw_value")).count()
              .select("raw_value", recode_vacancy(F.col("raw_value")).alias("recoded"),
-                     F.col("count").alias("rows")))
+                     F.col("count").alias("rows"))
+             .orderBy(F.desc("rows"), "raw_value"))
 
 
 def null_profile(t: Tables, table: str = "property_sales") -> DataFrame:
@@ -107,4 +108,4 @@ def null_profile(t: Tables, table: str = "property_sales") -> DataFrame:
         f"stack({len(df.schema.fields)}, {stack}) AS (column_name, nulls, empty_strings)"))
     return long.select("column_name", F.col("nulls").cast("bigint"),
                        F.col("empty_strings").cast("bigint"), F.col("_rows").alias("rows"),
-                       (F.col("nulls") / F.col("_rows")).alias("null_share"))
+                       F.try_divide("nulls", "_rows").alias("null_share"))

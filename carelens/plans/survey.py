@@ -142,8 +142,9 @@ def corr_matrix(t: Tables) -> DataFrame:
     wide = s.agg(*aggs)
     stack = ", ".join(f"'{a}', '{b}', n_{a}_{b}, r_{a}_{b}" for a, b in pairs)
     long = wide.select(F.expr(f"stack({len(pairs)}, {stack}) AS (var_a, var_b, n, r)"))
-    tstat = F.col("r") * F.sqrt((F.col("n") - 2) / (F.lit(1.0) - F.col("r") * F.col("r")))
-    long = long.withColumn("p", t_p_value(tstat, (F.col("n") - 2).cast("double")))
+    tstat = F.col("r") * F.sqrt(F.try_divide(F.col("n") - 2, F.lit(1.0) - F.col("r") * F.col("r")))
+    exact = (F.abs("r") >= 1) & (F.col("n") > 2)  # all points on a line
+    long = long.withColumn("p", F.when(exact, 0.0).otherwise(t_p_value(tstat, (F.col("n") - 2).cast("double"))))
     stars = (F.when(F.col("p") <= 0.01, "***").when(F.col("p") <= 0.05, "**")
              .when(F.col("p") <= 0.1, "*").otherwise(""))
     return long.select("var_a", "var_b", F.col("n").cast("bigint"), "r", "p",
@@ -269,9 +270,10 @@ def _bootstrap_grams(data: DataFrame, n_rows: int, names: list[str], replicates:
     """Per-replicate Gram matrices of a case-resampling bootstrap.
 
     Rows are split into blocks by a hash of the respondent id.  For every
-    replicate the driver draws how many of the n resampled rows fall in
-    each block (multinomial on block sizes: a k-sized table); each block
-    then draws its rows' multiplicities and emits, per replicate, the
+    replicate, how many of the n resampled rows fall in a block is settled by
+    halving the blocks again and again: each half gets a binomial share, drawn
+    with a seed of that half's own, so all tasks agree without a table of draws.
+    Each block then draws its rows' multiplicities and emits, per replicate, the
     weighted cross-product sums of its rows.  Summing over blocks gives the
     exact Gram matrix of each resample, and the shuffle carries
     replicates x p^2 numbers per block regardless of the row count.
@@ -280,17 +282,25 @@ def _bootstrap_grams(data: DataFrame, n_rows: int, names: list[str], replicates:
     data = data.withColumn("_block", F.pmod(F.xxhash64("respondent_id"), F.lit(n_blocks)))
     sizes = {r["_block"]: r["count"] for r in data.groupBy("_block").count().collect()}
     blocks = sorted(sizes)
-    rng = np.random.default_rng(seed)
-    shares = np.array([sizes[b] for b in blocks], dtype=float) / n_rows
-    per_block = rng.multinomial(n_rows, shares, size=replicates)  # replicates x blocks
-    column = {b: per_block[:, i].astype(np.int64) for i, b in enumerate(blocks)}
+    before = np.concatenate([[0], np.cumsum([sizes[b] for b in blocks])])
+
+    def draws_of(block: int) -> np.ndarray:
+        place, low, high = blocks.index(block), 0, len(blocks)
+        draws = np.full(replicates, n_rows, np.int64)
+        while high - low > 1:
+            middle = (low + high) // 2
+            share = (before[middle] - before[low]) / (before[high] - before[low])
+            left = np.random.default_rng([seed, low, high]).binomial(draws, share)
+            draws, low, high = (left, low, middle) if place < middle else (draws - left, middle, high)
+        return draws
+
     p = len(names) + 1
     out_schema = T.StructType([T.StructField("replicate", T.LongType())]
                               + [T.StructField(f"g{i}", T.DoubleType()) for i in range(p * p)])
 
     def block_grams(pdf: pd.DataFrame) -> pd.DataFrame:
         block = int(pdf["_block"].iloc[0])
-        draws = column[block]
+        draws = draws_of(block)
         z = np.column_stack([np.ones(len(pdf))] + [pdf[c].to_numpy(float) for c in names])
         outer = (z[:, :, None] * z[:, None, :]).reshape(len(pdf), p * p)
         local = np.random.default_rng([seed, block])
@@ -452,4 +462,21 @@ def survey_demographics(t: Tables) -> DataFrame:
     counts = coded.groupBy("variable", "label").agg(F.count(F.lit(1)).alias("respondents"))
     total = F.sum("respondents").over(Window.partitionBy("variable"))
     return counts.select("variable", "label", "respondents", (F.col("respondents") / total)
-                         .alias("share"))
+                         .alias("share")).orderBy("variable", F.desc("respondents"), "label")
+
+
+def value_label_decode(t: Tables) -> DataFrame:
+    """Respondents per label of every coded answer; a code without a label stands for itself."""
+    stored = t.read("survey_value_labels")
+    answers = t.survey_responses
+    # At most one name per survey column.
+    coded = [r.variable for r in stored.filter(F.col("variable").isin(answers.columns)).select("variable").distinct().collect()]
+    labels = stored.groupBy("variable", F.col("code").cast("bigint").alias("code")).agg(F.min("label").alias("label"))
+    if not coded:
+        return labels.limit(0).select("variable", "label", F.lit(0).cast("bigint").alias("respondents"))
+    counts = (answers.select(*[F.col(c).cast("bigint").alias(c) for c in sorted(coded)])
+              .unpivot([], sorted(coded), "variable", "code").filter(F.col("code").isNotNull())
+              .groupBy("variable", "code").count())
+    return (counts.join(labels, ["variable", "code"], "left")
+            .groupBy("variable", F.coalesce("label", F.col("code").cast("string")).alias("label"))
+            .agg(F.sum("count").alias("respondents")).orderBy("variable", F.desc("respondents"), "label"))

@@ -28,6 +28,11 @@ def collapse(text: str) -> str:
     return _SPACE.sub(" ", text).strip()
 
 
+# A start tag that ends an open element of these kinds.
+IMPLIED_END = {"li": {"li"}, "option": {"option"}, "p": {"p"}, "td": {"td", "th"}, "th": {"td", "th"},
+               "tr": {"tr", "td", "th"}}
+
+
 class ElementText(HTMLParser):
     """Collect selected elements and their text, in document order."""
 
@@ -42,9 +47,14 @@ class ElementText(HTMLParser):
         if tag in RAW_TEXT:
             self.raw_depth += 1
             return
+        closes = IMPLIED_END.get(tag)
+        while closes and self.stack and self.stack[-1][0] in closes:
+            self.stack.pop()
+        record = self.wanted(tag, dict(attrs))
         if tag in VOID_ELEMENTS:
+            if record is not None:
+                self.found.append({**record, "parts": []})
             return
-        record = self.wanted(tag, dict(attrs))
         index = None
         if record is not None:
             index = len(self.found)
@@ -52,7 +62,7 @@ class ElementText(HTMLParser):
         self.stack.append((tag, index))
 
     def handle_startendtag(self, tag, attrs):
-        record = None if tag in VOID_ELEMENTS or tag in RAW_TEXT else self.wanted(tag, dict(attrs))
+        record = None if tag in RAW_TEXT else self.wanted(tag, dict(attrs))
         if record is not None:
             self.found.append({**record, "parts": []})
 
@@ -94,7 +104,15 @@ def page_links(url: str | None, html: str | None, limit: int = 10) -> list[tuple
     parser.feed(html)
     parser.close()
     links = parser.results()[:limit]
-    return [(i + 1, urljoin(url or "", r["href"]), r["text"]) for i, r in enumerate(links)]
+    return [(i + 1, absolute(url or "", r["href"]), r["text"]) for i, r in enumerate(links)]
+
+
+def absolute(url: str, href: str) -> str:
+    """``href`` resolved against the page; as written if it isn't a valid reference."""
+    try:
+        return urljoin(url, href)
+    except ValueError:
+        return href
 
 
 def page_class_text(html: str | None, class_name: str, limit: int = 10) -> list[tuple[int, str]]:

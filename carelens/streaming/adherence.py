@@ -168,7 +168,7 @@ def merge_batch(spark: SparkSession, path: str, seen: DataFrame, batch: DataFram
             (changed.unionByName(extended).withColumn("month", F.trunc("day", "month"))
              .write.mode("overwrite").partitionBy("month").parquet(target))
         else:
-            table = spark.read.schema(TABLE_SCHEMA).parquet(target)
+            table = spark.read.schema(TABLE_SCHEMA).parquet(target).filter("source_id IS NOT NULL")
             months = set(_month_list(changed))
             months |= set(_month_list(table.join(patients, "source_id", "left_semi")))
             if new_last != old_last:
@@ -181,6 +181,13 @@ def merge_batch(spark: SparkSession, path: str, seen: DataFrame, batch: DataFram
                     .filter(F.col("month").isin(sorted(months))))
             rows_path = os.path.join(state, "rows", f"v{number}")
             rows.write.mode("overwrite").partitionBy("month").parquet(rows_path)
+            filled = set(_month_list(spark.read.schema(TABLE_SCHEMA).parquet(rows_path)))
+            # Overwriting replaces months that have rows.  One that has lost all
+            # of its rows gets a row without a patient, which readers skip.
+            emptied = spark.createDataFrame([(m, m) for m in sorted(months - filled)], "day date, month date")
+            (emptied.select(*(F.col(f.name) if f.name in ("day", "month") else F.lit(None).cast(f.dataType).alias(f.name)
+                              for f in TABLE_SCHEMA.fields))
+             .write.mode("append").partitionBy("month").parquet(rows_path))
             (spark.read.schema(TABLE_SCHEMA).parquet(rows_path).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(target))
 
@@ -192,7 +199,7 @@ def merge_batch(spark: SparkSession, path: str, seen: DataFrame, batch: DataFram
 def read_daily_table(spark: SparkSession, target: str) -> DataFrame:
     if not _exists(spark, target):
         return spark.createDataFrame([], DAILY_SCHEMA)
-    return spark.read.schema(TABLE_SCHEMA).parquet(target).drop("month")
+    return spark.read.schema(TABLE_SCHEMA).parquet(target).filter("source_id IS NOT NULL").drop("month")
 
 
 def arrival_cuts(events: DataFrame, batches: int) -> list[dt.datetime]:

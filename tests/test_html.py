@@ -41,3 +41,9 @@ def test_first_ten_per_page(spark):
     got = html.html_links(pages).orderBy("position").collect()
     assert [r.position for r in got] == list(range(1, 11))
     assert got[-1].link == "http://h.example.com/p9"
+
+
+def test_void_elements_implied_ends_and_bad_references():
+    assert html.page_class_text('<img class="ad"><li class="ad">one<li>two', "ad") == [(1, ""), (2, "one")]
+    assert html.page_class_text('<table><tr class="ad"><td>a<td>b<tr><td>c</table>', "ad") == [(1, "ab")]
+    assert html.page_links("https://site.example.com/", '<a href="http://[x/y">bad</a>') == [(1, "http://[x/y", "bad")]
