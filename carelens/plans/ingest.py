@@ -259,8 +259,9 @@ def session_vitals(t: Tables) -> DataFrame:
         readings = local_day(t).filter(F.col("care_day").isNotNull()).select(
             "source_id", F.col("care_day").alias("session_day"), "vital_type", "vital_id",
             "event_ts")
-        matched = sessions.join(readings, ["source_id", "session_day"], "inner")
-        latest = latest_per_key(matched, ["treatment_id", "vital_type"], "event_ts", "vital_id")
+        # The latest reading of a patient's day is the same for all sessions of that day.
+        last = latest_per_key(readings, ["source_id", "session_day", "vital_type"], "event_ts", "vital_id")
+        latest = sessions.join(last, ["source_id", "session_day"], "inner")
         supposed = supposed_long(t)
         return latest.join(supposed, ["source_id", "vital_type"], "left").select(
             "treatment_id", "source_id", "session_day", "vital_type", "vital_id", "event_ts",
