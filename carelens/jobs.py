@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelens.plans import (
     activity, adherence, device_logs, engagement, football, hr, ingest, nps, pages, property,
-    quality, survey,
+    quality, risk, survey,
 )
 from carelens.sources.tables import Tables
 from carelens.streaming import jobs as stream_jobs
@@ -36,6 +36,7 @@ device_log_clean = job(ingest.device_log_clean)
 patient_time_zone = job(ingest.patient_time_zone)
 local_day = job(ingest.local_day)
 session_vitals = job(ingest.session_vitals)
+treatment_device_use = job(ingest.treatment_device_use)
 
 # Adherence timeline
 adherence_daily = job(adherence.adherence_daily)
@@ -48,6 +49,7 @@ running_compliance = job(adherence.running_compliance)
 missed_streak = job(adherence.missed_streak)
 activity_flags = job(adherence.activity_flags)
 active_at_least_n = job(adherence.active_at_least_n)
+rolling7_missed = job(adherence.rolling7_missed)
 streaks = job(adherence.streaks)
 entry_profile = job(adherence.entry_profile)
 worst_weekday = job(adherence.worst_weekday)
@@ -70,6 +72,7 @@ department_salary_stats = job(hr.department_salary_stats)
 same_department_as_u = job(hr.same_department_as_u)
 hr_integrity_check = job(hr.hr_integrity_check)
 employee_tenure = job(hr.employee_tenure)
+employee_search = job(hr.employee_search)
 
 # Football
 match_results = job(football.match_results)
@@ -104,6 +107,9 @@ cumulative_users = job(activity.cumulative_users)
 completion_rate = job(activity.completion_rate)
 segment_totals = job(activity.segment_totals)
 method_counts = job(activity.method_counts)
+monthly_cohort_retention = job(activity.monthly_cohort_retention)
+users_missed_day = job(activity.users_missed_day)
+churn_risk = job(risk.churn_risk)
 
 # Device log
 error_ratio = job(device_logs.error_ratio)
@@ -112,6 +118,7 @@ retry_avg = job(device_logs.retry_avg)
 next_action_mode = job(device_logs.next_action_mode)
 next_actions_list = job(device_logs.next_actions_list)
 error_days = job(device_logs.error_days)
+activity_log = job(device_logs.activity_log)
 
 # Referral, programme and messaging engagement
 referral_funnel = job(engagement.referral_funnel)
@@ -126,13 +133,17 @@ task_counts_last7 = job(engagement.task_counts_last7)
 daily_task_counts = job(engagement.daily_task_counts)
 weekly_active_list = job(engagement.weekly_active_list)
 onboarding_answers = job(engagement.onboarding_answers)
+activated_weekly_behaviour = job(engagement.activated_weekly_behaviour)
+clinic_report = job(engagement.clinic_report)
 
 # Likert survey statistics
 survey_scale_scores = job(survey.survey_scale_scores)
 mahalanobis_outliers = job(survey.mahalanobis_outliers)
 corr_matrix = job(survey.corr_matrix)
+corr_stars = job(survey.corr_stars)
 pairwise_regression = job(survey.pairwise_regression)
 ols_table = job(survey.ols_table)
+ols_residuals = job(survey.ols_residuals)
 mediation_single = job(survey.mediation_single)
 mediation_parallel = job(survey.mediation_parallel)
 fdr_bh = job(survey.fdr_bh)

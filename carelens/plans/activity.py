@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelens.functions.columns import exact_ratio, utc_month_start, year_month
+from carelens.functions.columns import count_where, exact_ratio, utc_month_start, year_month
 from carelens.operators.sequence import next_later
 from carelens.plans.ingest import (
     TREATMENT, VITAL, active_patients, local_day, treatment_sessions,
@@ -149,27 +149,26 @@ def _with_count_between(t: Tables, rows: DataFrame, lo_days: int, hi_days: int,
 
 # --------------------------------------------------------------------------- active users
 
-def _patient_events(t: Tables) -> DataFrame:
-    """Distinct events of real patients with the patient's region."""
+def monthly_activity(t: Tables) -> DataFrame:
+    """One row per month and real patient with an event, with a 0/1 flag per kind of activity.
+
+    Events are reduced before patients are joined, so a busy patient joins as few rows.
+    """
     def build():
         people = active_patients(t).select("client_id", _region_or_unknown(F.col("region"))
-                                           .alias("region"))
-        ev = t.app_events.select(
-            "event_id", "type", "event_ts", F.col("payload.client_id").alias("client_id"),
-            F.col("payload.vital.source.type").alias("entry_method"))
-        return ev.join(people, "client_id", "inner")
-    return t.derived("patient_events", build)
+                                           .alias("region")).distinct()
+        vital, entry = F.col("type") == VITAL, F.col("payload.vital.source.type")
+        flags = {"v": vital, "tr": F.col("type") == TREATMENT,
+                 "bt": vital & (entry == "bluetooth"), "mn": vital & (entry == "manual")}
+        months = t.app_events.groupBy(
+            F.col("payload.client_id").alias("client_id"), utc_month_start("event_ts").alias("month")).agg(
+            *[F.max(flag.cast("int")).alias(name) for name, flag in flags.items()])
+        return months.join(people, "client_id", "inner")
+    return t.derived("monthly_activity", build)
 
 
 def mau(t: Tables) -> DataFrame:
-    ev = _patient_events(t).withColumn("month", utc_month_start("event_ts"))
-    vital = F.col("type") == VITAL
-    per_patient = ev.groupBy("month", "region", "client_id").agg(
-        F.max(vital.cast("int")).alias("v"),
-        F.max((F.col("type") == TREATMENT).cast("int")).alias("tr"),
-        F.max((vital & (F.col("entry_method") == "bluetooth")).cast("int")).alias("bt"),
-        F.max((vital & (F.col("entry_method") == "manual")).cast("int")).alias("mn"))
-    return per_patient.groupBy("month", "region").agg(
+    return monthly_activity(t).groupBy("month", "region").agg(
         F.count(F.lit(1)).alias("active_patients"),
         F.sum("v").cast("bigint").alias("vital_patients"),
         F.sum("tr").cast("bigint").alias("treatment_patients"),
@@ -183,8 +182,7 @@ def monthly_patient_sketches(t: Tables, lg_config_k: int = 12) -> DataFrame:
     Sketches are small binary values that can be stored and merged
     (``hll_union_agg``) for roll-ups over any set of months or regions.
     """
-    ev = _patient_events(t).withColumn("month", utc_month_start("event_ts"))
-    return ev.groupBy("month", "region").agg(
+    return monthly_activity(t).groupBy("month", "region").agg(
         F.hll_sketch_agg("client_id", lg_config_k).alias("patients_sketch"))
 
 
@@ -282,3 +280,48 @@ def method_counts(t: Tables) -> DataFrame:
         F.count(F.lit(1)).alias("n"))
     return per_patient.groupBy("month", "region", "entry_method").agg(
         F.sum("n").cast("bigint").alias("readings"), F.count(F.lit(1)).alias("patients"))
+
+
+def monthly_cohort_retention(t: Tables) -> DataFrame:
+    """Share of the patients who started in a month that are active again k months later.
+
+    Months without any active patient of a cohort stay, with 0.
+    """
+    activity = monthly_activity(t).select("client_id", "region", "month")
+    firsts = Window.partitionBy("client_id")
+    rows = activity.withColumn("cohort_month", F.min("month").over(firsts))
+    later = F.months_between("month", "cohort_month").cast("int")
+    active = rows.groupBy("cohort_month", "region", later.alias("months_later")).agg(F.count(F.lit(1)).alias("active"))
+    sizes = active.filter(F.col("months_later") == 0).select("cohort_month", "region", F.col("active").alias("cohort_size"))
+    last = activity.agg(F.max("month").alias("last_month"))
+    ages = F.sequence(F.lit(0), F.months_between("last_month", "cohort_month").cast("int"))
+    cells = sizes.crossJoin(F.broadcast(last)).select("cohort_month", "region", "cohort_size", F.explode(ages).alias("months_later"))
+    return cells.join(active, ["cohort_month", "region", "months_later"], "left").select(
+        "cohort_month", "region", "months_later", "cohort_size", F.coalesce("active", F.lit(0)).alias("active"),
+        (F.coalesce("active", F.lit(0)) / F.col("cohort_size")).alias("retention"))
+
+
+# Regions whose missing patients are counted apart.
+MISSED_BY_REGION = {"missed_us_canada": "PRD-4", "missed_latin_america": "PRD-8"}
+
+
+def users_missed_day(t: Tables) -> DataFrame:
+    """Per calendar day, the patients enrolled so far who recorded nothing on it.
+
+    A patient is enrolled from the first care day on.  Days on which nobody
+    recorded or enrolled carry the enrolment of the day before.
+    """
+    regions = active_patients(t).groupBy("source_id").agg(F.min("region").alias("region"))
+    days = local_day(t).filter(F.col("care_day").isNotNull()).select("source_id", F.col("care_day").alias("day")).distinct()
+    days = days.withColumn("new", F.col("day") == F.min("day").over(Window.partitionBy("source_id"))).join(regions, "source_id")
+    groups = {"missed_users": F.lit(True), **{name: F.col("region") == code for name, code in MISSED_BY_REGION.items()}}
+    daily = days.groupBy("day").agg(
+        *[count_where(which & F.col("new")).alias(f"new_{name}") for name, which in groups.items()],
+        *[count_where(which).alias(f"seen_{name}") for name, which in groups.items()])
+    calendar = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).select(F.explode(F.sequence("lo", "hi")).alias("day"))
+    # One row per calendar day: the running totals run over the calendar only.
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = calendar.join(daily, "day", "left").na.fill(0)
+    enrolled = {name: F.sum(f"new_{name}").over(so_far) for name in groups}
+    return rows.select("day", enrolled["missed_users"].alias("enrolled_users"),
+                       *[(total - F.col(f"seen_{name}")).alias(name) for name, total in enrolled.items()])

@@ -232,6 +232,15 @@ def active_at_least_n(t: Tables, window_rows: int = 7) -> DataFrame:
     return s.select(*cols)
 
 
+def rolling7_missed(t: Tables, window_rows: int = 7) -> DataFrame:
+    """Missed days among each patient's last seven, beside the run of missed days that ends today."""
+    recent = ordered("source_id").rowsBetween(-(window_rows - 1), Window.currentRow)
+    missed = F.coalesce(F.col("status") == F.lit(MISSED), F.lit(False))
+    return missed_streak(t).select(
+        "source_id", "day", F.sum(missed.cast("bigint")).over(recent).alias("missed_last7"),
+        F.col("continuous_inactive_days").alias("current_missed_run"))
+
+
 def status_with_flags(t: Tables, active_limit: int = 7, churn_limit: int = 30) -> DataFrame:
     """Status rows with the activity flags, in one pass over the timeline."""
     def build():
@@ -268,15 +277,13 @@ def streaks(t: Tables) -> DataFrame:
 
 def entry_profile(t: Tables) -> DataFrame:
     def build():
-        patients = adherence_daily(t).select("source_id").distinct()
-        rows = local_day(t).filter(~F.col("vital_type").eqNullSafe(F.lit("temperature")))
-        counts = rows.groupBy("source_id").agg(
-            count_where(F.col("entry_method") == "manual").alias("manual_count"),
-            count_where(F.col("entry_method") == "bluetooth").alias("bluetooth_count"))
-        p = patients.join(counts, "source_id", "left").select(
-            "source_id",
-            F.coalesce("manual_count", F.lit(0)).cast("bigint").alias("manual_count"),
-            F.coalesce("bluetooth_count", F.lit(0)).cast("bigint").alias("bluetooth_count"))
+        # A patient has a timeline from the first reading with a care day on.
+        counted = ~F.col("vital_type").eqNullSafe(F.lit("temperature"))
+        p = local_day(t).groupBy("source_id").agg(
+            F.count("care_day").alias("dated"),
+            count_where(counted & (F.col("entry_method") == "manual")).alias("manual_count"),
+            count_where(counted & (F.col("entry_method") == "bluetooth")).alias("bluetooth_count"))
+        p = p.filter(F.col("dated") > 0).join(cohort(t), "source_id", "left_semi").drop("dated")
         total = F.col("manual_count") + F.col("bluetooth_count")
         p = p.withColumn("manual_share", exact_ratio("manual_count", total, 2)).withColumn(
             "bluetooth_share", exact_ratio("bluetooth_count", total, 2))

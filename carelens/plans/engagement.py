@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.functions.columns import count_where, exact_ratio, percent
+from carelens.functions.columns import count_where, exact_ratio, iso_week, iso_year, percent
 from carelens.operators.relational import latest_per_key
 from carelens.plans.ingest import active_patients
 from carelens.sources.tables import Tables
@@ -221,3 +221,41 @@ def onboarding_answers(t: Tables) -> DataFrame:
         v = F.lower(F.trim(_answer(q)))
         cols.append(F.when(v != "", v).alias(out))
     return latest.select(*cols)
+
+
+MESSAGES = [SMS_SEND, EMAIL_SEND]
+
+
+def activated_weekly_behaviour(t: Tables) -> DataFrame:
+    """Events, completed tasks and received messages of activated patients per ISO week."""
+    activated = referral_funnel(t).filter(F.col("activation_date").isNotNull()).select("client_id")
+    week = F.format_string("%04d-W%02d", iso_year(F.to_date("event_ts")), iso_week(F.to_date("event_ts")))
+    events = t.app_events.select("event_id", "type", F.col("payload.client_id").alias("client_id"), week.alias("week"))
+    return events.join(activated, "client_id", "left_semi").distinct().groupBy("client_id", "week").agg(
+        F.count(F.lit(1)).alias("events"),
+        count_where(F.col("type") == "program-task-completed").alias("tasks_completed"),
+        count_where(F.col("type").isin(MESSAGES)).alias("messages_received"))
+
+
+def clinic_report(t: Tables, clinic_ids: list[int] | None = None) -> DataFrame:
+    """Funnel, engagement and progress per clinic.
+
+    ``clinic_ids`` None reports all clinics, a list those in it, an empty list none.
+    """
+    funnel = referral_funnel(t)
+    if clinic_ids is not None:
+        funnel = funnel.filter(F.col("clinic_id").isin(clinic_ids) if clinic_ids else F.lit(False))
+    rows = (funnel.join(message_engagement(t).select("client_id", "engaged"), "client_id", "left")
+            .join(program_progress(t).select("client_id", "program_progress", "aid_progress"), "client_id", "left"))
+    activated = F.col("activation_date").isNotNull()
+    lag = "referral_to_activation_days"
+    g = rows.groupBy("clinic_id").agg(
+        F.count(F.lit(1)).alias("referred"), F.count("activation_date").alias("activated"),
+        F.count("completion_date").alias("completed"), F.sum(lag).alias("_days"), F.count(lag).alias("_lags"),
+        count_where(activated & F.col("engaged")).alias("_engaged"),
+        *[F.avg(F.when(activated, F.coalesce(c, F.lit(0.0)))).alias(f"avg_{c}") for c in ("program_progress", "aid_progress")])
+    return g.select(
+        "clinic_id", "referred", "activated", "completed", percent("activated", "referred").alias("activated_pct"),
+        exact_ratio("_days", "_lags", 2).alias("avg_days_to_activate"),
+        F.coalesce(percent("_engaged", "activated"), F.lit(0.0)).alias("engaged_pct"),
+        "avg_program_progress", "avg_aid_progress")

@@ -8,9 +8,13 @@ joining a one-row extreme instead of ranking on one partition.
 from __future__ import annotations
 
 import datetime as dt
+import unicodedata
+from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carelens.operators.relational import ties_at_extreme
 from carelens.sources.tables import Tables
@@ -172,3 +176,24 @@ def employee_tenure(t: Tables, as_of: dt.date = dt.date(2025, 1, 1),
     return e.select("employee_id", "hire_date", days.cast("int").alias("days"),
                     (days / F.lit(365.0)).alias("years"),
                     (days / F.lit(365.0)).cast("bigint").alias("whole_years"))
+
+
+@F.pandas_udf(T.StringType())
+def plain_letters(text: pd.Series) -> pd.Series:
+    """Lower case without accents; an accented letter becomes one plain letter."""
+    decomposed = text.str.lower().str.normalize("NFD")
+    return decomposed.str.replace("[\u0300-\u036f]", "", regex=True).str.normalize("NFC")
+
+
+def employee_search(t: Tables, patterns: Sequence[tuple[str, str]] = (("first_name", "%e"), ("last_name", "__a%"))) -> DataFrame:
+    """Employees of whom a column fits one of the patterns, longest e-mail address first.
+
+    In a pattern ``%`` is any text and ``_`` one character.  Case and accents don't matter.
+    """
+    found = F.lit(False)
+    for column, pattern in patterns:
+        plain = "".join(c for c in unicodedata.normalize("NFD", pattern.lower()) if not "\u0300" <= c <= "\u036f")
+        plain = unicodedata.normalize("NFC", plain).replace("\\", "\\\\")
+        found = found | F.coalesce(plain_letters(column).like(plain), F.lit(False))
+    return (t.employees.filter(found).select("employee_id", "first_name", "last_name", "department_id", "email").distinct()
+            .orderBy(F.octet_length("email").desc(), F.col("department_id").asc_nulls_first(), "employee_id"))

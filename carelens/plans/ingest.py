@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelens.functions.columns import blank_to_null, care_day, expected_per_day
+from carelens.functions.columns import blank_to_null, care_day, expected_per_day, utc_month_start
 from carelens.operators.relational import earliest_per_key, latest_per_key
 from carelens.sources.tables import Tables
 
@@ -92,10 +92,12 @@ def typed_events(t: Tables, types: list[str], *fields: tuple[str, F.Column]) ->
 
 def _treatment_rows(t: Tables) -> DataFrame:
     def build():
-        ev = typed_events(t, [TREATMENT], ("source_id", F.col("payload.source_id")),
-                          ("value", F.col("payload.value")))
-        return ev.withColumn("j", _parsed(F.col("value"), TREATMENT_JSON)).withColumn(
-            "ok", _parses(F.col("j"), "value"))
+        # Parsed before copies are dropped, so only typed fields and broken text are shuffled.
+        ev = t.app_events.filter(F.col("type") == TREATMENT).select(
+            "event_id", "event_ts", "payload.source_id", "payload.value",
+            _parsed(F.col("payload.value"), TREATMENT_JSON).alias("j"))
+        ev = ev.withColumn("ok", _parses(F.col("j"), "value"))
+        return ev.withColumn("value", F.when(~F.col("ok"), F.col("value"))).distinct()
     return t.derived("treatment_rows", build)
 
 
@@ -126,12 +128,16 @@ def treatment_sessions(t: Tables) -> DataFrame:
 
 def _settings_rows(t: Tables) -> DataFrame:
     def build():
-        ev = typed_events(t, [SETTINGS], ("source_id", F.col("payload.source_id")),
-                          ("value", F.col("payload.value"))).filter(F.col("source_id").isNotNull())
-        outer = ev.withColumn("o", _parsed(F.col("value"), SETTINGS_JSON))
-        inner = outer.withColumn("store", F.col("o.storeDataString")).withColumn(
+        ev = t.app_events.filter((F.col("type") == SETTINGS) & F.col("payload.source_id").isNotNull()).select(
+            "event_id", "event_ts", "payload.source_id", "payload.value",
+            _parsed(F.col("payload.value"), SETTINGS_JSON).alias("o"))
+        inner = ev.withColumn("store", F.col("o.storeDataString")).withColumn(
             "i", _parsed(F.col("store"), PRESCRIPTION_JSON))
-        return inner.withColumn("ok", _parses(F.col("o"), "value") & _parses(F.col("i"), "store"))
+        ok = _parses(F.col("o"), "value") & _parses(F.col("i"), "store")
+        return inner.withColumn("ok", ok).select(
+            "event_id", "event_ts", "source_id", "ok", F.when(~F.col("ok"), F.col("value")).alias("value"),
+            F.col("o.patientRegion").alias("region"), F.col("o.patientTimeZone").alias("time_zone"),
+            F.col("i.prescription.patientSettings").alias("settings")).distinct()
     return t.derived("settings_rows", build)
 
 
@@ -144,11 +150,9 @@ def settings_quarantine(t: Tables) -> DataFrame:
 def prescription_settings(t: Tables) -> DataFrame:
     """One row per settings event with the collection order of each measure."""
     def build():
-        ps = "i.prescription.patientSettings"
+        ps = "settings"
         return _settings_rows(t).filter(F.col("ok")).select(
-            "event_id", "source_id", "event_ts",
-            F.col("o.patientRegion").alias("region"),
-            F.col("o.patientTimeZone").alias("time_zone"),
+            "event_id", "source_id", "event_ts", "region", "time_zone",
             F.col(f"{ps}.dayOfTheWeek").alias("day_of_week"),
             F.col(f"{ps}.BPCollectionOrder").alias("bp_order"),
             F.col(f"{ps}.pulse.collectionOrder").alias("pulse_order"),
@@ -197,9 +201,12 @@ def device_log_clean(t: Tables) -> DataFrame:
 
 # --------------------------------------------------------------------------- vitals
 
-def vital_rows(t: Tables) -> DataFrame:
-    """Vital readings as flat rows, one per delivered event (copies removed)."""
-    return t.derived("vital_rows", lambda: typed_events(
+def vital_rows(t: Tables, *extra: str) -> DataFrame:
+    """Vital readings as flat rows, one per delivered event (copies removed).
+
+    ``extra`` names further fields of the vital record to carry along.
+    """
+    return t.derived(f"vital_rows:{extra}", lambda: typed_events(
         t, [VITAL],
         ("received_at", F.col("received_at")),
         ("source_id", F.col("payload.source_id")),
@@ -208,6 +215,7 @@ def vital_rows(t: Tables) -> DataFrame:
         ("vital_type", F.col("payload.vital.vital_type")),
         ("time_zone", F.col("payload.vital.time_zone")),
         ("entry_method", F.col("payload.vital.source.type")),
+        *[(name, F.col(f"payload.vital.{name}")) for name in extra],
     ))
 
 
@@ -233,15 +241,19 @@ def known_zone(t: Tables, column: str) -> F.Column:
     return F.when(zone.isin(names) | zone.rlike(r"^[+-](0\d|1[0-7]):[0-5]\d$"), zone)
 
 
+def first_copies(t: Tables, *extra: str) -> DataFrame:
+    """The earliest copy of each reading of a real patient."""
+    # Patients first: a copy sent under an unknown device must not win.
+    own = vital_rows(t, *extra).filter(F.col("vital_id").isNotNull()).join(
+        active_patients(t).select("source_id"), "source_id", "left_semi")
+    return earliest_per_key(own, ["vital_id"], "received_at", "event_id")
+
+
 def local_day(t: Tables) -> DataFrame:
     """Each distinct reading of a real patient with its local time and care day."""
     def build():
         zones = patient_time_zone(t).select("source_id", known_zone(t, "time_zone").alias("zone"))
-        # Patients first: a copy sent under an unknown device must not win.
-        own = vital_rows(t).filter(F.col("vital_id").isNotNull()).join(
-            zones.select("source_id"), "source_id", "left_semi")
-        readings = earliest_per_key(own, ["vital_id"], "received_at", "event_id")
-        joined = readings.join(zones, "source_id", "inner")
+        joined = first_copies(t).join(zones, "source_id", "inner")
         local_ts = F.from_utc_timestamp(F.col("event_ts"), F.col("zone"))
         return joined.select(
             "vital_id", "source_id", "vital_type", "entry_method", "event_ts",
@@ -276,3 +288,39 @@ def supposed_long(t: Tables) -> DataFrame:
         ("bloodPressure", "blood_pressure"), ("pulse", "pulse"), ("bloodGlucose", "blood_glucose"),
         ("temperature", "temperature"), ("weight", "weight")])
     return cp.select("source_id", F.expr(f"stack(5, {pairs}) AS (vital_type, supposed)"))
+
+
+# --------------------------------------------------------------------------- reading metadata
+
+METADATA_KEYS = {"device": "treatmentDevice", "region": "patientRegion"}
+
+
+def _reading_metadata(t: Tables) -> DataFrame:
+    """Readings with their metadata record as a map, null where it is no JSON object."""
+    return t.derived("reading_metadata", lambda: first_copies(t, "source_metadata").select(
+        "vital_id", "source_id", "event_ts", F.col("source_metadata").alias("metadata"),
+        F.from_json("source_metadata", "map<string,string>").alias("record")))
+
+
+def _complete() -> F.Column:
+    keys = [F.map_contains_key("record", key) for key in METADATA_KEYS.values()]
+    return F.coalesce(keys[0] & keys[1], F.lit(False))
+
+
+def treatment_device_use(t: Tables) -> DataFrame:
+    """Readings and patients per UTC month, treatment device and region, as the metadata names them.
+
+    A reading whose metadata lacks a key or does not parse is left out here and
+    listed by ``skipped_metadata``.
+    """
+    rows = _reading_metadata(t).filter(_complete()).select(
+        "source_id", utc_month_start("event_ts").alias("month"),
+        *[F.col("record")[key].alias(name) for name, key in METADATA_KEYS.items()])
+    per_patient = rows.groupBy("month", "device", "region", "source_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_patient.groupBy("month", "device", "region").agg(
+        F.sum("n").alias("readings"), F.count(F.lit(1)).alias("patients"))
+
+
+def skipped_metadata(t: Tables) -> DataFrame:
+    """Readings without a usable metadata record."""
+    return _reading_metadata(t).filter(~_complete()).select("vital_id", "metadata")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from carelens.sources import schemas
 from carelens.sources.tables import Tables
 
 # Score categories with right-closed bins (0, 6], (6, 8], (8, 10]; a score of
@@ -64,3 +66,27 @@ def nps_segment_means(t: Tables) -> DataFrame:
         F.avg("nps_val").alias("mean_score"),
         F.try_divide(F.lit(100.0) * (F.count(F.when(cat == "promoters", 1)) - F.count(F.when(cat == "detractors", 1))),
                      F.count(cat)).alias("nps"))
+
+
+# Null is an unquoted and empty text a quoted empty field; quotes are doubled.
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "encoding": "UTF-8",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+EMPTY_TEXT = "\ue000"
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """CSV files with a header line that names the columns of ``schema`` in order.
+
+    Spark would read empty text as null, so it passes through a private-use character.
+    """
+    rows = spark.read.options(**CSV_FORMAT, multiLine=True, enforceSchema=False, emptyValue=EMPTY_TEXT).schema(schema).csv(path)
+    return rows.replace(EMPTY_TEXT, "")
+
+
+def nps_from_csv(spark: SparkSession, responses: str, accounts: str) -> DataFrame:
+    """Responses of known accounts with the account's type, from CSV files of the two tables."""
+    answers = read_csv(spark, responses, schemas.NPS_RESPONSES)
+    return answers.join(read_csv(spark, accounts, schemas.NPS_ACCOUNTS), "account_id").select(
+        "response_id", "account_id", "account_type", "dt", "nps_val")

@@ -7,7 +7,7 @@ with no distinct aggregate per check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,8 +16,13 @@ from carelens.sources.tables import Tables
 
 _ANY_OBJECT = T.StructType([T.StructField(MALFORMED, T.StringType(), True)])
 
-CHECKS = ["redelivered", "vital_resent", "unknown_patient", "bad_json", "late", "null_tenant",
-          "missing_payload_part"]
+ROW_CHECKS = ["unknown_patient", "bad_json", "late", "null_tenant", "missing_payload_part"]
+CHECKS = ["redelivered", "vital_resent", *ROW_CHECKS]
+
+
+def _broken_json(text: F.Column) -> F.Column:
+    parsed = F.from_json(text, _ANY_OBJECT, {"columnNameOfCorruptRecord": MALFORMED})
+    return text.isNull() | parsed.isNull() | parsed[MALFORMED].isNotNull()
 
 
 def flagged_events(t: Tables) -> DataFrame:
@@ -26,18 +31,16 @@ def flagged_events(t: Tables) -> DataFrame:
         ev = t.app_events.select(
             "event_id", "type", "tenant", "event_ts", "received_at",
             F.col("payload.client_id").alias("client_id"),
-            F.col("payload.value").alias("value"),
+            (F.col("type").isin(TREATMENT, SETTINGS) & _broken_json(F.col("payload.value"))).alias("bad_json"),
             F.col("payload.vital.vital_id").alias("vital_id"),
-            F.col("payload.vital").isNull().alias("_no_vital")).distinct()
+            F.col("payload.vital").isNull().alias("_no_vital"))
+        ev = ev.groupBy(*ev.columns).agg(F.count(F.lit(1)).alias("copies"))
         known = t.patients.select("client_id").distinct().withColumn("_known", F.lit(True))
         ev = ev.join(known, "client_id", "left")
-        parsed = F.from_json(F.col("value"), _ANY_OBJECT, {"columnNameOfCorruptRecord": MALFORMED})
-        json_kind = F.col("type").isin(TREATMENT, SETTINGS)
         return ev.select(
-            "event_id", "type", "client_id", "vital_id", "event_ts", "received_at", "tenant",
+            "event_id", "type", "client_id", "vital_id", "event_ts", "received_at", "tenant", "copies",
             F.col("_known").isNull().alias("unknown_patient"),
-            (json_kind & (F.col("value").isNull() | parsed.isNull()
-                          | parsed[MALFORMED].isNotNull())).alias("bad_json"),
+            "bad_json",
             (F.col("received_at") > F.col("event_ts") + F.expr("INTERVAL 1 DAY")).alias("late"),
             F.col("tenant").isNull().alias("null_tenant"),
             ((F.col("type") == VITAL) & F.col("_no_vital")).alias("missing_payload_part"))
@@ -46,15 +49,14 @@ def flagged_events(t: Tables) -> DataFrame:
 
 def events_quality_report(t: Tables) -> DataFrame:
     per_event = flagged_events(t)
-    flags = ["unknown_patient", "bad_json", "late", "null_tenant", "missing_payload_part"]
     sums = per_event.agg(
         F.count(F.lit(1)).alias("_events"),
         F.count(F.when(F.col("type") == VITAL, 1)).alias("_vital_events"),
-        *[F.count(F.when(F.col(f), 1)).alias(f) for f in flags])
-    rows = t.app_events.agg(F.count(F.lit(1)).alias("_rows"))
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("_rows"),
+        *[F.count(F.when(F.col(f), 1)).alias(f) for f in ROW_CHECKS])
     vital_ids = (per_event.filter((F.col("type") == VITAL) & F.col("vital_id").isNotNull())
                  .groupBy("vital_id").count().agg(F.count(F.lit(1)).alias("_vital_ids")))
-    wide = sums.crossJoin(rows).crossJoin(vital_ids)
+    wide = sums.crossJoin(vital_ids)
     wide = wide.withColumn("redelivered", F.col("_rows") - F.col("_events")).withColumn(
         "vital_resent", F.col("_vital_events") - F.col("_vital_ids"))
     stack = ", ".join(f"'{c}', CAST({c} AS BIGINT)" for c in CHECKS)
@@ -62,16 +64,18 @@ def events_quality_report(t: Tables) -> DataFrame:
 
 
 def quarantine(t: Tables) -> DataFrame:
-    """Rows failing a row-level check, one row per (check, event)."""
-    per_event = flagged_events(t)
-    flags = ["unknown_patient", "bad_json", "late", "null_tenant", "missing_payload_part"]
-    parts = [per_event.filter(F.col(f)).select(F.lit(f).alias("check_name"), "event_id", "type",
-                                               "client_id", "event_ts", "received_at")
-             for f in flags]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Events failing a check, one row per (check, event).
+
+    Of a reading sent under several event ids, the first to arrive is sound.
+    """
+    arrivals = Window.partitionBy("vital_id").orderBy("received_at", "event_id")
+    resent = (F.col("type") == VITAL) & F.col("vital_id").isNotNull() & (F.row_number().over(arrivals) > 1)
+    rows = flagged_events(t)
+    vitals = rows.filter(F.col("vital_id").isNotNull()).withColumn("vital_resent", resent)
+    rows = vitals.unionByName(rows.filter(F.col("vital_id").isNull()).withColumn("vital_resent", F.lit(False)))
+    rows = rows.withColumn("redelivered", F.col("copies") > 1)
+    failed = F.array_compact(F.array(*[F.when(F.col(c), F.lit(c)) for c in CHECKS]))
+    return rows.select(F.explode(failed).alias("check_name"), "event_id", "type", "client_id", "event_ts", "received_at")
 
 
 def write_quarantine(t: Tables, destination: str) -> None:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -145,10 +146,61 @@ def corr_matrix(t: Tables) -> DataFrame:
     tstat = F.col("r") * F.sqrt(F.try_divide(F.col("n") - 2, F.lit(1.0) - F.col("r") * F.col("r")))
     exact = (F.abs("r") >= 1) & (F.col("n") > 2)  # all points on a line
     long = long.withColumn("p", F.when(exact, 0.0).otherwise(t_p_value(tstat, (F.col("n") - 2).cast("double"))))
-    stars = (F.when(F.col("p") <= 0.01, "***").when(F.col("p") <= 0.05, "**")
-             .when(F.col("p") <= 0.1, "*").otherwise(""))
     return long.select("var_a", "var_b", F.col("n").cast("bigint"), "r", "p",
-                       F.concat(F.round("r", 2).cast("string"), stars).alias("label"))
+                       F.concat(F.round("r", 2).cast("string"), _stars()).alias("label"))
+
+
+def _stars() -> F.Column:
+    return (F.when(F.col("p") <= 0.01, "***").when(F.col("p") <= 0.05, "**")
+            .when(F.col("p") <= 0.1, "*").otherwise(""))
+
+
+def _pair_sums(items: list[str]):
+    """Per pair of items, the sums over rows that answer both: whole numbers, so exact in any order."""
+    first, second = np.triu_indices(len(items), 1)
+
+    def sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((6, len(first)), np.int64)
+        for frame in frames:
+            values = frame[items].to_numpy(np.float64)
+            known = ~np.isnan(values)
+            x, known = np.nan_to_num(values), known.astype(np.float64)
+            products = (known.T @ known, x.T @ known, known.T @ x, (x * x).T @ known, known.T @ (x * x), x.T @ x)
+            total += np.stack([p[first, second] for p in products]).astype(np.int64)
+        yield pd.DataFrame({"a": first, "b": second, **dict(zip(PAIR_SUMS, total))})
+
+    return sums
+
+
+PAIR_SUMS = ["n", "sx", "sy", "sxx", "syy", "sxy"]
+
+
+def corr_stars(t: Tables) -> DataFrame:
+    """Correlation of every pair of survey items as answered, with its p-value and stars.
+
+    Each pair uses the respondents who answered both.  Fewer than three of them,
+    or an item that never varies among them, leave r and p null.
+    """
+    items = [c for _, cols in _items() for c in cols]
+    partial = t.survey_responses.select(*items).mapInPandas(
+        _pair_sums(items), "a int, b int, " + ", ".join(f"{c} bigint" for c in PAIR_SUMS))
+    # Decimals keep n * sum exact, however many respondents there are.
+    g = partial.groupBy("a", "b").agg(*[F.sum(c).cast("decimal(19,0)").alias(c) for c in PAIR_SUMS])
+
+    def spread(squares: str, one: str, other: str) -> F.Column:
+        return (F.col("n") * F.col(squares) - F.col(one) * F.col(other)).cast("double")
+
+    g = g.select("a", "b", F.col("n").cast("bigint").alias("n"), spread("sxy", "sx", "sy").alias("xy"),
+                 spread("sxx", "sx", "sx").alias("xx"), spread("syy", "sy", "sy").alias("yy"))
+    defined = (F.col("n") >= 3) & (F.col("xx") > 0) & (F.col("yy") > 0)
+    line = F.col("xy") * F.col("xy") >= F.col("xx") * F.col("yy")  # all points on a line
+    r = F.when(line, F.signum("xy")).otherwise(F.try_divide(F.col("xy"), F.sqrt("xx") * F.sqrt("yy")))
+    g = g.withColumn("r", F.when(defined, r)).withColumn("line", line)
+    tail = t_p_value(F.col("r") * F.sqrt(F.try_divide(F.col("n") - 2, 1 - F.col("r") * F.col("r"))), (F.col("n") - 2).cast("double"))
+    g = g.withColumn("p", F.when(F.col("r").isNotNull(), F.when(F.col("line"), 0.0).otherwise(tail)))
+    names = F.array(*[F.lit(c) for c in items])
+    return g.select(F.get(names, F.col("a")).alias("item_a"), F.get(names, F.col("b")).alias("item_b"), "n",
+                    F.round("r", 12).alias("r"), F.round("p", 12).alias("p"), _stars().alias("stars"))
 
 
 def pairwise_regression(t: Tables) -> DataFrame:
@@ -243,6 +295,26 @@ def ols_table(t: Tables, models: list[tuple[str, list[str]]] = REGRESSION_MODELS
     return t.spark.createDataFrame(rows, OLS_SCHEMA)
 
 
+RESIDUAL_MODELS = {
+    "caas": ["pp", "cf"], "pcb": ["pp", "cf", "caas"], "scci": ["pp", "cf", "caas"],
+    "pcs": ["pcb", "scci", "caas"], "ti": ["pcb", "scci", "caas"], "pjfit": ["pcb", "scci", "caas"],
+}
+
+
+def ols_residuals(t: Tables, models: dict[str, list[str]] = RESIDUAL_MODELS) -> DataFrame:
+    """Observed, fitted and residual score of every respondent in every model, named by its outcome."""
+    s = clean_scores(t)
+    columns = [[outcome, *predictors] for outcome, predictors in models.items()]
+    fitted = {}
+    for (outcome, predictors), names, moments in zip(models.items(), columns, _masked_moments(s, columns)):
+        coef = _fit(*moments, names, outcome, predictors)["coef"]
+        fitted[outcome] = sum((F.lit(float(coef[p])) * F.col(p) for p in predictors), F.lit(float(coef["Intercept"])))
+    rows = s.select("respondent_id", F.explode(F.array(*[
+        F.struct(F.lit(outcome).alias("model"), F.col(outcome).alias("observed"), value.alias("fitted"))
+        for outcome, value in fitted.items()])).alias("of"))
+    return rows.select("respondent_id", "of.*", (F.col("of.observed") - F.col("of.fitted")).alias("residual"))
+
+
 # --------------------------------------------------------------------------- mediation
 
 MEDIATION_SCHEMA = T.StructType([T.StructField(n, ty, True) for n, ty in [
@@ -250,6 +322,9 @@ MEDIATION_SCHEMA = T.StructType([T.StructField(n, ty, True) for n, ty in [
     ("p", T.DoubleType()), ("ci_low", T.DoubleType()), ("ci_high", T.DoubleType())]])
 
 
+MOST_BLOCKS = 4096
+
+
 def _solve_coef(gram: np.ndarray, names: list[str], outcome: str, predictors: list[str],
                 term: str) -> np.ndarray:
     """Coefficient of ``term`` in outcome ~ 1 + predictors from (weighted) Gram matrices.
@@ -273,12 +348,13 @@ def _bootstrap_grams(data: DataFrame, n_rows: int, names: list[str], replicates:
     replicate, how many of the n resampled rows fall in a block is settled by
     halving the blocks again and again: each half gets a binomial share, drawn
     with a seed of that half's own, so all tasks agree without a table of draws.
-    Each block then draws its rows' multiplicities and emits, per replicate, the
-    weighted cross-product sums of its rows.  Summing over blocks gives the
+    Each block then draws its rows' multiplicities, a few thousand rows at a time,
+    and emits, per replicate, the weighted cross-product sums of its rows.  There
+    are at most ``MOST_BLOCKS`` blocks, so their sizes fit anywhere.  Summing over blocks gives the
     exact Gram matrix of each resample, and the shuffle carries
     replicates x p^2 numbers per block regardless of the row count.
     """
-    n_blocks = max(1, math.ceil(n_rows / block_rows))
+    n_blocks = min(MOST_BLOCKS, max(1, math.ceil(n_rows / block_rows)))
     data = data.withColumn("_block", F.pmod(F.xxhash64("respondent_id"), F.lit(n_blocks)))
     sizes = {r["_block"]: r["count"] for r in data.groupBy("_block").count().collect()}
     blocks = sorted(sizes)
@@ -301,15 +377,17 @@ def _bootstrap_grams(data: DataFrame, n_rows: int, names: list[str], replicates:
     def block_grams(pdf: pd.DataFrame) -> pd.DataFrame:
         block = int(pdf["_block"].iloc[0])
         draws = draws_of(block)
-        z = np.column_stack([np.ones(len(pdf))] + [pdf[c].to_numpy(float) for c in names])
-        outer = (z[:, :, None] * z[:, None, :]).reshape(len(pdf), p * p)
         local = np.random.default_rng([seed, block])
-        uniform = np.full(len(pdf), 1.0 / len(pdf))
-        parts = []
-        for lo in range(0, replicates, 512):
-            counts = local.multinomial(draws[lo:lo + 512], uniform)
-            parts.append(counts.astype(float) @ outer)
-        g = np.vstack(parts)
+        g = np.zeros((replicates, p * p))
+        for start in range(0, len(pdf), block_rows):
+            part = pdf.iloc[start:start + block_rows]
+            z = np.column_stack([np.ones(len(part))] + [part[c].to_numpy(float) for c in names])
+            outer = (z[:, :, None] * z[:, None, :]).reshape(len(part), p * p)
+            here = local.binomial(draws, len(part) / (len(pdf) - start))
+            draws = draws - here
+            uniform = np.full(len(part), 1.0 / len(part))
+            for lo in range(0, replicates, 512):
+                g[lo:lo + 512] += local.multinomial(here[lo:lo + 512], uniform).astype(float) @ outer
         frame = pd.DataFrame(g, columns=[f"g{i}" for i in range(p * p)])
         frame.insert(0, "replicate", np.arange(replicates, dtype=np.int64))
         return frame
