@@ -7,8 +7,10 @@ neighbours and accepts shorter prefixes down to the length at which the trees
 together find a pair at the threshold with the recall asked for.
 
 Every pair found is verified on the full shingle sets.  Copies are one text with
-a class, and pairs inside a class that is already connected are not compared
-again, so a group of any size needs work in proportion to its texts.
+a class, and pairs inside a class that is already connected are not needed to
+find the classes.  To count every text's links, the texts of a class are compared
+all with all, but as products of matrices of a bounded size: no pair is written,
+and a large class is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -116,15 +118,77 @@ def _verified(threshold: float):
     return compare
 
 
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray], width: int = 2048) -> np.ndarray:
+    """How many elements each set on the left has in common with each on the right."""
+    sets = [*left, *right]
+    _, codes, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    often = times[codes] > 1
+    _, codes = np.unique(codes[often], return_inverse=True)
+    order = np.argsort(codes, kind="stable")
+    codes, owner = codes[order], owner[often][order]
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for low in range(0, int(codes[-1]) + 1 if len(codes) else 0, width):
+        a, b = np.searchsorted(codes, [low, low + width])
+        present = np.zeros((len(sets), width), np.float32)
+        present[owner[a:b], codes[a:b] - low] = 1
+        shared += present[:len(left)] @ present[len(left):].T
+    return shared.astype(np.int64)
+
+
+def _links_within(threshold: float):
+    def count(table: pa.Table) -> pa.Table:
+        ids, roots, parts = (table[c].to_numpy() for c in ("doc_id", "root", "part"))
+        one, other = table["first"].to_numpy(), table["second"].to_numpy()
+        sets = shingle_sets(table["text"])
+        links = np.zeros(len(ids), np.int64)
+        order = np.argsort(roots, kind="stable")
+        for members in np.split(order, np.flatnonzero(np.diff(roots[order])) + 1):
+            first = one[members[0]]
+            across = first != other[members[0]]
+            rows = members[parts[members] == first] if across else members
+            columns = members[parts[members] != first] if across else members
+            if not len(rows) or not len(columns):
+                continue
+            left, right = [sets[i] for i in rows], [sets[i] for i in columns]
+            shared = shared_counts(left, right)
+            total = np.array([len(s) for s in left])[:, None] + np.array([len(s) for s in right]) - shared
+            alike = shared >= threshold * total
+            links[rows] += alike.sum(axis=1) - (0 if across else 1)  # a text is no link of its own
+            if across:
+                links[columns] += alike.sum(axis=0)
+        return pa.table({"id": ids, "n_links": links})
+
+    return count
+
+
+def link_counts(members: DataFrame, threshold: float, shingles: int = 1 << 20, texts: int = 2048) -> DataFrame:
+    """Per text in ``members`` (doc_id, root, n, text): how many texts of its class are alike.
+
+    A class is cut into parts of about so many shingles and texts, and every two
+    parts meet in one group.  Small classes share groups.
+    """
+    size = F.greatest(F.sum("n") / shingles, F.count(F.lit(1)) / texts)
+    classes = saved(members.groupBy("root").agg(F.ceil(size).cast("int").alias("parts"), size.alias("size")), "class_sizes")
+    batches = int(classes.where("parts = 1").agg(F.sum("size")).first()[0] or 0) + 1
+    batch = F.when(F.col("parts") > 1, F.col("root")).otherwise(-1 - F.pmod(F.xxhash64("root"), F.lit(batches)))
+    rows = members.join(classes.drop("size"), "root").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
+    rows = rows.withColumn("batch", batch).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    rows = rows.select("batch", "root", "doc_id", "part", "text", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"))
+    return (rows.groupBy("batch", "first", "second").applyInArrow(_links_within(threshold), "id long, n_links long")
+            .groupBy("id").agg(F.sum("n_links").alias("n_links")))
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9999,
-                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                           id_col: str = "doc_id", text_col: str = "text", count_links: bool = True) -> DataFrame:
     """Per document: doc_id, class_id, n_copies and n_links.
 
     ``class_id`` is the smallest id of all documents connected by copies and by
     verified pairs of at least ``threshold`` Jaccard similarity over shingles of
     five words.  ``n_copies`` counts documents with the same shingles, itself
-    included; ``n_links`` the verified pairs of its text.  Texts without a word,
-    and documents without an id, are alone.  Rows with equal ids are taken as one.
+    included; ``n_links`` the other texts of its class that are alike (null without
+    ``count_links``, which saves the comparison).  Texts without a word, and
+    documents without an id, are alone.  Rows with equal ids are taken as one.
     """
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").cast("string").alias("text"))
     sketches = saved(texts.mapInArrow(_sketches, "doc_id long, n int, key long, signature binary"), "sketches")
@@ -157,12 +221,16 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, recall: floa
     links = links.unionByName(verify(left, "links"))
     roots = components(links)
 
-    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
+    degree = roots.select("id", F.lit(None).cast("long").alias("n_links"))
+    if count_links:
+        sizes = classes.select(F.col("id").alias("doc_id"), "n")
+        members = near.dropDuplicates(["doc_id"]).join(roots.withColumnRenamed("id", "doc_id"), "doc_id").join(sizes, "doc_id")
+        degree = link_counts(members, threshold)
     known = saved(classes.drop("signature").join(roots, "id", "left").join(degree, "id", "left")
                   .where("n_copies > 1 OR root IS NOT NULL"), "near_duplicates")
     return sketches.select("doc_id", "key", "n").join(known, ["key", "n"], "left").select(
         "doc_id", F.when(F.col("n") > 0, F.coalesce("root", "id", "doc_id")).otherwise(F.col("doc_id")).alias("class_id"),
-        F.coalesce("n_copies", F.lit(1)).alias("n_copies"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        F.coalesce("n_copies", F.lit(1)).alias("n_copies"), (F.coalesce("n_links", F.lit(0)) if count_links else F.col("n_links")).alias("n_links"))
 
 
 def near_duplicates(spark: SparkSession, path: str) -> DataFrame:
@@ -172,5 +240,5 @@ def near_duplicates(spark: SparkSession, path: str) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One document of each class stays, the one with the smallest id."""
-    extra = saved(near_duplicate_classes(docs).where("class_id <> doc_id").select("doc_id"), "extra_copies")
+    extra = saved(near_duplicate_classes(docs, count_links=False).where("class_id <> doc_id").select("doc_id"), "extra_copies")
     return docs.join(extra, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -6,7 +6,7 @@ import math
 import re
 
 from carelens.llm.line_dedup import drop_frequent_lines, frequent_lines_removed
-from carelens.llm.near_duplicates import keep_one_of_each, near_duplicate_classes
+from carelens.llm.near_duplicates import keep_one_of_each, link_counts, near_duplicate_classes
 from carelens.llm.substring_dedup import repeated_words
 from carelens.llm.suffix_dedup import repeated_strings
 
@@ -104,9 +104,22 @@ def test_near_copies_share_a_class(spark, docs, rows, no_docs):
             for b in ids:
                 if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
                     root[a] = root[b] = min(root[a], root[b])
-    found = collected(near_duplicate_classes(more), "class_id", "n_copies")
-    assert {d: c for d, (c, _) in found.items()} == root
+    found = collected(near_duplicate_classes(more), "class_id", "n_copies", "n_links")
+    assert {d: c for d, (c, _, _) in found.items()} == root
+    texts = {frozenset(s) for s in sets.values() if s}
+    for doc_id, (_, _, links) in found.items():
+        mine = sets[doc_id]
+        assert links == (sum(len(mine & s) >= 0.8 * len(mine | s) for s in texts) - 1 if mine and doc_id is not None else 0)
     assert found[100][1] == 3
     kept = {r.doc_id for r in keep_one_of_each(more).collect()}
     assert kept == {d for d in root if root[d] == d}
     assert near_duplicate_classes(no_docs).count() == 0
+
+
+def test_links_of_a_class_in_many_parts(spark):
+    base = [f"word{i}" for i in range(60)]
+    texts = [" ".join(base[:i % 50] + [f"edit{i}"] + base[i % 50 + 1:]) for i in range(90)]
+    sets = [{tuple(w[p:p + 5]) for p in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    members = spark.createDataFrame([(i, i % 2, len(sets[i]), t) for i, t in enumerate(texts)], "doc_id long, root long, n int, text string")
+    got = {r.id: r.n_links for r in link_counts(members, 0.8, shingles=500).collect()}
+    assert got == {i: sum(len(a & b) >= 0.8 * len(a | b) for j, b in enumerate(sets) if j % 2 == i % 2) - 1 for i, a in enumerate(sets)}
