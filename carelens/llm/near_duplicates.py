@@ -8,9 +8,14 @@ together find a pair at the threshold with the recall asked for.
 
 Every pair found is verified on the full shingle sets.  Copies are one text with
 a class, and pairs inside a class that is already connected are not needed to
-find the classes.  To count every text's links, the texts of a class are compared
-all with all, but as products of matrices of a bounded size: no pair is written,
-and a large class is spread over many tasks.
+find the classes.
+
+Where many texts share a prefix, two of them may stand too far apart to meet.  So
+every such crowd that still holds several classes is compared as a whole, first by
+signature and then, for the texts that look alike, by shingles.  To count every
+text's links, the texts of a class are compared in the same way: as matrices of a
+bounded size, so that no pair is written and a large group is spread over many
+tasks.
 """
 
 from __future__ import annotations
@@ -136,47 +141,133 @@ def shared_counts(left: list[np.ndarray], right: list[np.ndarray], width: int =
     return shared.astype(np.int64)
 
 
+def _alike(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -> np.ndarray:
+    """Which sets on the left are alike to which on the right."""
+    shared = shared_counts(left, right)
+    total = np.array([len(s) for s in left])[:, None] + np.array([len(s) for s in right]) - shared
+    return shared >= threshold * total
+
+
+def in_parts(members: DataFrame, group: str, shingles: int = 1 << 20, texts: int = 2048) -> DataFrame:
+    """Deal groups of ``members`` (n shingles each) so that every two texts of a group meet.
+
+    A group is cut into parts of about so many shingles and texts, and every two
+    parts meet in one batch.  Small groups share batches.
+    """
+    size = F.greatest(F.sum("n") / shingles, F.count(F.lit(1)) / texts)
+    sizes = saved(members.groupBy(group).agg(F.ceil(size).cast("int").alias("parts"), size.alias("size")), "group_sizes")
+    batches = int(sizes.where("parts = 1").agg(F.sum("size")).first()[0] or 0) + 1
+    batch = F.when(F.col("parts") > 1, F.col(group)).otherwise(-1 - F.pmod(F.xxhash64(group), F.lit(batches)))
+    return (members.join(sizes.drop("size"), group)
+            .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")).withColumn("batch", batch)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumn("first", F.least("part", "other")).withColumn("second", F.greatest("part", "other"))
+            .drop("parts", "other", "n"))
+
+
+def _meetings(table: pa.Table, group: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of a batch to compare with each other; both are the same array inside one part."""
+    groups, parts, one, other = (table[c].to_numpy() for c in (group, "part", "first", "second"))
+    order = np.lexsort((parts, groups))
+    for members in np.split(order, np.flatnonzero(np.diff(groups[order])) + 1):
+        if not len(members):
+            continue
+        first = one[members[0]]
+        if first == other[members[0]]:
+            yield members, members
+        elif len(set(parts[members])) > 1:
+            yield members[parts[members] == first], members[parts[members] != first]
+
+
 def _links_within(threshold: float):
     def count(table: pa.Table) -> pa.Table:
-        ids, roots, parts = (table[c].to_numpy() for c in ("doc_id", "root", "part"))
-        one, other = table["first"].to_numpy(), table["second"].to_numpy()
         sets = shingle_sets(table["text"])
-        links = np.zeros(len(ids), np.int64)
-        order = np.argsort(roots, kind="stable")
-        for members in np.split(order, np.flatnonzero(np.diff(roots[order])) + 1):
-            first = one[members[0]]
-            across = first != other[members[0]]
-            rows = members[parts[members] == first] if across else members
-            columns = members[parts[members] != first] if across else members
-            if not len(rows) or not len(columns):
-                continue
-            left, right = [sets[i] for i in rows], [sets[i] for i in columns]
-            shared = shared_counts(left, right)
-            total = np.array([len(s) for s in left])[:, None] + np.array([len(s) for s in right]) - shared
-            alike = shared >= threshold * total
-            links[rows] += alike.sum(axis=1) - (0 if across else 1)  # a text is no link of its own
-            if across:
+        links = np.zeros(len(sets), np.int64)
+        for rows, columns in _meetings(table, "root"):
+            alike = _alike([sets[i] for i in rows], [sets[i] for i in columns], threshold)
+            links[rows] += alike.sum(axis=1) - (rows is columns)  # a text is no link of its own
+            if rows is not columns:
                 links[columns] += alike.sum(axis=0)
-        return pa.table({"id": ids, "n_links": links})
+        return pa.table({"id": table["doc_id"], "n_links": links})
 
     return count
 
 
-def link_counts(members: DataFrame, threshold: float, shingles: int = 1 << 20, texts: int = 2048) -> DataFrame:
-    """Per text in ``members`` (doc_id, root, n, text): how many texts of its class are alike.
-
-    A class is cut into parts of about so many shingles and texts, and every two
-    parts meet in one group.  Small classes share groups.
-    """
-    size = F.greatest(F.sum("n") / shingles, F.count(F.lit(1)) / texts)
-    classes = saved(members.groupBy("root").agg(F.ceil(size).cast("int").alias("parts"), size.alias("size")), "class_sizes")
-    batches = int(classes.where("parts = 1").agg(F.sum("size")).first()[0] or 0) + 1
-    batch = F.when(F.col("parts") > 1, F.col("root")).otherwise(-1 - F.pmod(F.xxhash64("root"), F.lit(batches)))
-    rows = members.join(classes.drop("size"), "root").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
-    rows = rows.withColumn("batch", batch).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    rows = rows.select("batch", "root", "doc_id", "part", "text", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"))
-    return (rows.groupBy("batch", "first", "second").applyInArrow(_links_within(threshold), "id long, n_links long")
-            .groupBy("id").agg(F.sum("n_links").alias("n_links")))
+def link_counts(members: DataFrame, threshold: float, **limits: int) -> DataFrame:
+    """Per text in ``members`` (doc_id, root, n, text): how many texts of its class are alike."""
+    return (in_parts(members, "root", **limits).groupBy("batch", "first", "second")
+            .applyInArrow(_links_within(threshold), "id long, n_links long").groupBy("id").agg(F.sum("n_links").alias("n_links")))
+
+
+def crowds(texts: DataFrame, length: int) -> DataFrame:
+    """``texts`` (doc_id, root, signature) by ``node``, the prefixes shared by too many to have all met."""
+    prefixes = [F.xxhash64(F.lit(tree), F.substring("signature", 1 + 4 * DEPTH * tree, 4 * length)) for tree in range(TREES)]
+    nodes = texts.select("doc_id", "root", F.explode(F.array(*prefixes)).alias("node"))
+    several = (F.count(F.lit(1)) > REACH + 1) & (F.min("root") < F.max("root"))
+    crowded = saved(nodes.groupBy("node").agg(several.alias("several")).where("several").select("node"), "crowded_nodes")
+    return nodes.join(crowded, "node")
+
+
+def _look_alike(threshold: float):
+    size = TREES * DEPTH
+    least = size * threshold - 5 * (size * threshold * (1 - threshold)) ** 0.5  # five standard deviations below
+
+    def find(table: pa.Table) -> pa.Table:
+        roots = table["root"].to_numpy()
+        values = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(-1, size)
+        found = np.zeros(len(roots), bool)
+        for rows, columns in _meetings(table, "node"):
+            for root in np.unique(roots[rows]):
+                left = rows[roots[rows] == root]
+                right = columns[roots[columns] > root if rows is columns else roots[columns] != root]
+                for part in np.array_split(left, 1 + len(left) * len(right) // (1 << 16)):
+                    same = (values[part][:, None] == values[right]).sum(axis=2) >= least
+                    found[part] |= same.any(axis=1)
+                    found[right] |= same.any(axis=0)
+        return table.select(["node", "doc_id"]).filter(pa.array(found))
+
+    return find
+
+
+def spanning_links(alike: np.ndarray) -> list[tuple[int, int]]:
+    """Few links that connect whatever a symmetric matrix of links connects."""
+    links, fresh = [], np.ones(len(alike), bool)
+    for seed in range(len(alike)):
+        queue = [seed] if fresh[seed] else []
+        fresh[seed] = False
+        while queue:
+            at = queue.pop()
+            reached = np.flatnonzero(alike[at] & fresh)
+            fresh[reached] = False
+            links += [(at, to) for to in reached]
+            queue += reached.tolist()
+    return links
+
+
+def _connections(threshold: float):
+    def connect(table: pa.Table) -> pa.Table:
+        ids, sets = table["doc_id"].to_numpy(), shingle_sets(table["text"])
+        found = [np.empty((0, 2), np.int64)]
+        for rows, columns in _meetings(table, "node"):
+            alike = _alike([sets[i] for i in rows], [sets[i] for i in columns], threshold)
+            if rows is not columns:
+                alike = np.block([[np.zeros((len(rows),) * 2, bool), alike], [alike.T, np.zeros((len(columns),) * 2, bool)]])
+                rows = np.concatenate([rows, columns])
+            found.append(ids[rows[np.array(spanning_links(alike), np.int64).reshape(-1, 2)]])
+        pairs = np.sort(np.concatenate(found), axis=1)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return connect
+
+
+def links_in_crowds(classed: DataFrame, threshold: float, length: int, **limits: int) -> DataFrame:
+    """Links that connect the classes of ``classed`` (doc_id, root, n, signature, text) within shared prefixes."""
+    signed = crowds(classed, length).join(classed.select("doc_id", "signature"), "doc_id").withColumn("n", F.lit(TREES * DEPTH))
+    meet = ("batch", "first", "second")
+    similar = saved(in_parts(signed, "node", **limits).groupBy(*meet)
+                    .applyInArrow(_look_alike(threshold), "node long, doc_id long").distinct(), "similar_signatures")
+    members = similar.join(classed.select("doc_id", "n", "text"), "doc_id")
+    return in_parts(members, "node", **limits).groupBy(*meet).applyInArrow(_connections(threshold), "a long, b long").distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9999,
@@ -195,9 +286,10 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, recall: floa
     full = sketches.where("n > 0 AND doc_id IS NOT NULL")
     classes = saved(full.groupBy("key", "n").agg(F.min("doc_id").alias("id"), F.count("*").alias("n_copies"), F.min("signature").alias("signature")), "text_classes")
 
+    length = prefix_length(threshold, recall)
     forest = classes.select("id", "signature").mapInArrow(_branches, "tree int, label binary, id long")
     forest = forest.repartitionByRange("tree", "label", "id").sortWithinPartitions("tree", "label", "id")
-    pairs = saved(forest.mapInArrow(_neighbours(prefix_length(threshold, recall)), "a long, b long, depth long")
+    pairs = saved(forest.mapInArrow(_neighbours(length), "a long, b long, depth long")
                   .groupBy("a", "b").agg(F.sum("depth").alias("depth")), "candidate_pairs")
 
     ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
@@ -221,11 +313,18 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, recall: floa
     links = links.unionByName(verify(left, "links"))
     roots = components(links)
 
+    sizes = classes.select(F.col("id").alias("doc_id"), "n", "signature")
+    members = near.dropDuplicates(["doc_id"]).join(sizes, "doc_id")
+    of_text = roots.withColumnRenamed("id", "doc_id")
+    grouped = members.join(of_text, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    more = saved(links_in_crowds(grouped, threshold, length), "links")
+    if not more.isEmpty():
+        roots = components(links.unionByName(more))
+        of_text = roots.withColumnRenamed("id", "doc_id")
+
     degree = roots.select("id", F.lit(None).cast("long").alias("n_links"))
     if count_links:
-        sizes = classes.select(F.col("id").alias("doc_id"), "n")
-        members = near.dropDuplicates(["doc_id"]).join(roots.withColumnRenamed("id", "doc_id"), "doc_id").join(sizes, "doc_id")
-        degree = link_counts(members, threshold)
+        degree = link_counts(members.drop("signature").join(of_text, "doc_id"), threshold)
     known = saved(classes.drop("signature").join(roots, "id", "left").join(degree, "id", "left")
                   .where("n_copies > 1 OR root IS NOT NULL"), "near_duplicates")
     return sketches.select("doc_id", "key", "n").join(known, ["key", "n"], "left").select(

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 
+import pyarrow as pa
+
 from carelens.llm.line_dedup import drop_frequent_lines, frequent_lines_removed
-from carelens.llm.near_duplicates import keep_one_of_each, link_counts, near_duplicate_classes
+from carelens.llm.near_duplicates import keep_one_of_each, link_counts, links_in_crowds, near_duplicate_classes, shingle_sets, signature
 from carelens.llm.substring_dedup import repeated_words
 from carelens.llm.suffix_dedup import repeated_strings
 
@@ -123,3 +126,49 @@ def test_links_of_a_class_in_many_parts(spark):
     members = spark.createDataFrame([(i, i % 2, len(sets[i]), t) for i, t in enumerate(texts)], "doc_id long, root long, n int, text string")
     got = {r.id: r.n_links for r in link_counts(members, 0.8, shingles=500).collect()}
     assert got == {i: sum(len(a & b) >= 0.8 * len(a | b) for j, b in enumerate(sets) if j % 2 == i % 2) - 1 for i, a in enumerate(sets)}
+
+
+def template_texts():
+    """Pairs at 0.81, each among hundreds of texts at 0.73 that fill in the same template."""
+    rng = random.Random(3)
+    texts = []
+    for pair in range(150):
+        places = [5 * p for p in rng.sample(range(1, 79), 8)]
+        for i, own in enumerate((places[4:6], places[6:])):
+            text = [f"word{p}" for p in range(400)]
+            for place in places[:4]:
+                text[place] = f"pair{pair}"
+            for place in own:
+                text[place] = f"own{pair}.{i}"
+            texts.append(" ".join(text))
+    return texts
+
+
+def classes_by_hand(sets):
+    root = list(range(len(sets)))
+    for a, one in enumerate(sets):
+        for b in range(a):
+            if len(one & sets[b]) >= 0.8 * len(one | sets[b]) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    return root
+
+
+def test_pairs_in_a_crowd_of_less_alike_texts(spark):
+    texts = template_texts()
+    expected = classes_by_hand([set(s.tolist()) for s in shingle_sets(pa.array(texts))])
+    assert len(set(expected)) > 100
+    found = near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {d: c for d, (c,) in collected(found, "class_id").items()} == dict(enumerate(expected))
+
+
+def test_a_crowd_in_many_parts(spark):
+    texts = template_texts()[:120]
+    sets = shingle_sets(pa.array(texts))
+    rows = [(i, i, len(s), signature(s).tobytes(), t) for i, (s, t) in enumerate(zip(sets, texts))]
+    links = links_in_crowds(spark.createDataFrame(rows, "doc_id long, root long, n int, signature binary, text string"), 0.8, 4, texts=20).collect()
+    root = list(range(len(texts)))
+    for link in links:
+        low, high = sorted((root[link.a], root[link.b]))
+        root = [low if r == high else r for r in root]
+    assert root == classes_by_hand([set(s.tolist()) for s in sets])
