@@ -40,6 +40,43 @@ def test_patients_who_recorded_nothing(spark, sf0001):
         assert list(got.loc[day]) == [len(enrolled), len(missing), *by_region]
 
 
+def test_message_rates_per_workflow(spark, sf0001):
+    t = Tables(spark, sf0001)
+    real = set(t.patients.where("is_test = false").toPandas().client_id)
+    events = t.app_events.select("type", "payload.client_id", "payload.message.workflow_id").toPandas().dropna()
+    events = events[events.client_id.isin(real)]
+    reached = {key: set(part.client_id) for key, part in events.groupby(["workflow_id", "type"])}
+    got = jobs.message_rates(spark, sf0001).toPandas().set_index("workflow_id")
+    assert set(got.index) == {workflow for workflow, kind in reached if kind == "iterable-emailSend"}
+    for row in got.itertuples():
+        sent = reached[row.Index, "iterable-emailSend"]
+        bounced, opened, clicked = (len(sent & reached.get((row.Index, f"iterable-email{kind}"), set())) for kind in ("Bounce", "Open", "Click"))
+        assert (row.sent, row.bounced, row.opened, row.clicked) == (len(sent), bounced, opened, clicked)
+        for text, count in ((row.bounce_rate, bounced), (row.no_open_rate, len(sent) - opened), (row.no_click_rate, len(sent) - clicked)):
+            assert text.endswith("%") and float(text[:-1]) == pytest.approx(100 * count / len(sent), abs=0.00501)
+
+
+def test_approximate_active_patients(spark, sf001):
+    exact = jobs.mau(spark, sf001).toPandas().set_index(["month", "region"]).active_patients
+    got = jobs.mau_approx(spark, sf001).toPandas().set_index(["month", "region"]).active_patients_approx
+    assert set(got.index) == set(exact.index)
+    assert ((got - exact).abs() <= 1 + 0.05 * exact).all()
+
+
+def test_activation_quartiles_per_clinic(spark, sf001):
+    funnel = jobs.referral_funnel(spark, sf001).toPandas().dropna(subset="referral_to_activation_days")
+    days = {clinic: np.sort(part.to_numpy()) for clinic, part in funnel.groupby("clinic_id").referral_to_activation_days}
+    got = jobs.activation_median_approx(spark, sf001).toPandas().set_index("clinic_id")
+    assert set(got.index) == set(days)
+    for row in got.itertuples():
+        values = days[row.Index]
+        assert row.n == len(values)
+        for share, value in ((0.25, row.q25), (0.5, row.q50), (0.75, row.q75)):
+            assert value in values
+            low, high = np.searchsorted(values, value, "left"), np.searchsorted(values, value, "right")
+            assert low - 0.01 * row.n <= share * row.n <= high + 0.01 * row.n
+
+
 def test_activity_log_order(spark, sf0001):
     timeline = set(jobs.adherence_daily(spark, sf0001).select("source_id").distinct().toPandas().source_id)
     readings = jobs.local_day(spark, sf0001).toPandas()

@@ -153,6 +153,23 @@ def test_mediation_single_against_numpy_bootstrap(spark, sf001, clean):
     assert abs(got.loc["Indirect", "se"] - boot.std(ddof=1)) < 0.1 * width
 
 
+def test_parallel_mediation_against_least_squares(spark, sf001, clean):
+    got = survey.mediation_parallel(_tables(spark, sf001), replicates=500, seed=7).toPandas().set_index("path")
+    mediators, covariates, outcome = ["caas", "cf"], ["gender", "age"], "pjfit"
+    d = clean[["pp", outcome, *mediators, *covariates]].dropna()
+    total = _ols(d, outcome, ["pp", *covariates])[0]
+    without_x = _ols(d, outcome, [*mediators, *covariates])[0]
+    full = _ols(d, outcome, ["pp", *mediators, *covariates])[0]
+    want = {"Total": total[1], "Direct": full[1]}
+    for place, mediator in enumerate(mediators):
+        a = _ols(d, mediator, ["pp", *covariates])[0][1]
+        want |= {f"{mediator} ~ X": a, f"Y ~ {mediator}": without_x[1 + place], f"Indirect {mediator}": a * full[2 + place]}
+    assert set(got.index) == set(want)
+    for path, coef in want.items():
+        assert got.loc[path, "coef"] == pytest.approx(coef, rel=1e-7)
+        assert got.loc[path, "ci_low"] < coef < got.loc[path, "ci_high"]
+
+
 def _tables(spark, path):
     from carelens.sources.tables import Tables
     return Tables(spark, path)
