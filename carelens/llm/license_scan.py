@@ -5,13 +5,18 @@ The longest run of anchors in the same order on both sides fixes the alignment,
 and the gaps between them are aligned the same way.  The share of template words
 aligned is the notice's coverage, which tolerates reflowed lines, names filled in
 and small edits.
+
+Words that tell a licence apart, such as its name and version, are marked in the
+template.  They must stand in the text as they are, one right after the other.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,22 +26,22 @@ from pyspark.sql import types as T
 
 from carelens.llm import words
 
-# Notices as their licences ask for them, and the usual one-line forms.
+# Notices as their licences ask for them, and the usual one-line forms.  Braces mark the words that tell the licence apart.
 TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
+    ("Apache-2.0", "Licensed under the {Apache License, Version 2.0}."),
+    ("Apache-2.0", "Licensed under the {Apache License, Version 2.0} (the \"License\"); you may not use this file except in compliance "
                    "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    ("BSD", "{Redistribution and use} in source and binary forms, with or without modification, are permitted provided that the "
             "following conditions are met"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-                "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons {Attribution 4.0} International License."),
+    ("CC-BY-NC-4.0", "Licensed under {CC BY-NC 4.0}."),
+    ("GPL-3.0", "This work is licensed under the {GNU General Public License, version 3}."),
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU General Public "
+                "License} as published by the Free Software Foundation, either {version 3} of the License, or (at your option) any later version."),
+    ("MIT", "Released under the {MIT} License."),
+    ("MIT", "{Permission is hereby granted, free of charge}, to any person obtaining a copy of this software and associated "
+            "documentation files (the \"Software\"), to {deal in} the Software without restriction"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}."),
 ]
 NOTICES = "notices array<struct<license: string, first_word: bigint, last_word: bigint, coverage: double>>"
 
@@ -79,6 +84,41 @@ def align(text: list[int], template: list[int]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+@dataclass
+class Template:
+    """A notice's words as hashes, and the marked runs among them, the longest first."""
+
+    license: str
+    words: list[int]
+    marks: list[tuple[int, int]]
+
+    @classmethod
+    def parse(cls, name: str, text: str) -> Template:
+        parts = words.find_words(*_lowered(pa.array(re.split("[{}]", text))), words.ALPHANUMERIC)
+        runs = list(zip(parts.first.tolist(), parts.first[1:].tolist()))[1::2]
+        return cls(name, parts.hashes().tolist(), sorted(runs, key=lambda r: r[0] - r[1]))
+
+    def places(self, text: np.ndarray) -> Iterator[list[tuple[int, int]]]:
+        """The alignment around every place in the text where the longest marked run stands.
+
+        Up to half the template's length may be put in before and after the run.
+        Without marks, the template is aligned from each of its words in the text.
+        """
+        size, slack = len(self.words), len(self.words) // 2
+        a, b = self.marks[0] if self.marks else (0, 0)
+        here = np.isin(text, self.words) if a == b else text == self.words[a]
+        for at in np.flatnonzero(here).tolist():
+            if text[at:at + b - a].tolist() != self.words[a:b]:
+                continue
+            low, next_ = max(0, at - a - slack), at + b - a
+            before = align(text[low:at].tolist(), self.words[:a])
+            after = align(text[next_:next_ + size - b + slack].tolist(), self.words[b:])
+            found = [(low + x, y) for x, y in before] + [(at + i, a + i) for i in range(b - a)] + [(next_ + x, b + y) for x, y in after]
+            place = {y: x for x, y in found}
+            if all(place.get(y, -1) == place.get(c, -2) + y - c for c, d in self.marks for y in range(c, d)):
+                yield found
+
+
 def license_notices(docs: DataFrame, min_coverage: float = 0.8, templates: list[tuple[str, str]] | None = None,
                     text_col: str = "text") -> DataFrame:
     """Per document: ``row`` (the input columns but for the text) and ``notices``.
@@ -86,48 +126,35 @@ def license_notices(docs: DataFrame, min_coverage: float = 0.8, templates: list[
     A notice has its licence, its first and last word and the coverage.  Words
     are letters and digits in lower case.  Where templates overlap in the text,
     the one with most aligned words stays.  A null text has no notices.
+    ``templates`` are licences and their notices, with braces around the words
+    that no other licence has in their place.
     """
-    templates = templates or TEMPLATES
-    forms = words.find_words(*_lowered(pa.array([t for _, t in templates])), words.ALPHANUMERIC)
-    hashes = forms.hashes()
-    models = [hashes[a:b] for a, b in zip(forms.first, forms.first[1:])]
-
-    def matches(text: np.ndarray) -> list[dict]:
-        found = []
-        for (name, _), model in zip(templates, models):
-            size = len(model)
-            shared = np.flatnonzero(np.isin(text, model))
-            # Enough template words must stand within half as much again as the template's length.
-            need = int(np.ceil(min_coverage * size))
-            if len(shared) < max(1, need):
+    models = [Template.parse(name, text) for name, text in templates or TEMPLATES]
+    needed = [{m.words[i] for a, b in m.marks for i in range(a, b)} for m in models]
+
+    def matches(text: np.ndarray, known: np.ndarray) -> list[dict]:
+        found, here = [], set(text[known].tolist())
+        for model, marked in zip(models, needed):
+            if not marked <= here:
                 continue
-            close = np.flatnonzero(shared[need - 1:] - shared[:len(shared) - need + 1] < size + size // 2 + 1)
-            until = -1
-            for at in close.tolist():
-                start = int(shared[at])
-                if start <= until:
-                    continue
-                part = text[start:start + size + size // 2 + 1]
-                places = align(part.tolist(), model.tolist())
-                if len(places) >= need:
-                    until = start + places[-1][0]
-                    found.append((len(places), name, start + places[0][0], until, len(places) / size))
+            size = len(model.words)
+            for places in model.places(text):
+                if places and len(places) >= min_coverage * size:
+                    found.append((len(places), model.license, places[0][0], places[-1][0], len(places) / size))
         kept: list[dict] = []
-        for _, name, a, b, coverage in sorted(found, key=lambda x: (-x[0], x[2], x[1])):
+        for _, name, a, b, coverage in sorted(found, key=lambda x: (-x[0], -x[4], x[2], x[1])):
             if all(b < k["first_word"] or k["last_word"] < a for k in kept):
                 kept.append({"license": name, "first_word": a, "last_word": b, "coverage": coverage})
         return sorted(kept, key=lambda k: k["first_word"])
 
-    rare = np.unique(hashes)
+    rare = np.unique(np.array([w for m in models for w in m.words], np.uint64))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in words.slices(batches, "text"):
             found = words.find_words(*_lowered(part["text"]), words.ALPHANUMERIC)
             keys = found.hashes()
-            known = np.zeros(len(keys) + 1, np.int64)
-            np.cumsum(np.isin(keys, rare), out=known[1:])
-            some = known[found.first[1:]] > known[found.first[:-1]]
-            rows = [matches(keys[a:b]) if any_ else [] for a, b, any_ in zip(found.first, found.first[1:], some)]
+            known = np.isin(keys, rare)
+            rows = [matches(keys[a:b], known[a:b]) for a, b in zip(found.first, found.first[1:])]
             kind = pa.list_(pa.struct([("license", pa.string()), ("first_word", pa.int64()), ("last_word", pa.int64()), ("coverage", pa.float64())]))
             yield pa.record_batch({"row": part["row"], "notices": pa.array(rows, kind)})
 
