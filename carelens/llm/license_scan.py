@@ -25,24 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelens.llm import words
+from carelens.llm.license_templates import TEMPLATES
 
-# Notices as their licences ask for them, and the usual one-line forms.  Braces mark the words that tell the licence apart.
-TEMPLATES = [
-    ("Apache-2.0", "Licensed under the {Apache License, Version 2.0}."),
-    ("Apache-2.0", "Licensed under the {Apache License, Version 2.0} (the \"License\"); you may not use this file except in compliance "
-                   "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("BSD", "{Redistribution and use} in source and binary forms, with or without modification, are permitted provided that the "
-            "following conditions are met"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons {Attribution 4.0} International License."),
-    ("CC-BY-NC-4.0", "Licensed under {CC BY-NC 4.0}."),
-    ("GPL-3.0", "This work is licensed under the {GNU General Public License, version 3}."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU General Public "
-                "License} as published by the Free Software Foundation, either {version 3} of the License, or (at your option) any later version."),
-    ("MIT", "Released under the {MIT} License."),
-    ("MIT", "{Permission is hereby granted, free of charge}, to any person obtaining a copy of this software and associated "
-            "documentation files (the \"Software\"), to {deal in} the Software without restriction"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}."),
-]
 NOTICES = "notices array<struct<license: string, first_word: bigint, last_word: bigint, coverage: double>>"
 
 
@@ -131,10 +115,15 @@ def license_notices(docs: DataFrame, min_coverage: float = 0.8, templates: list[
     """
     models = [Template.parse(name, text) for name, text in templates or TEMPLATES]
     needed = [{m.words[i] for a, b in m.marks for i in range(a, b)} for m in models]
+    # Templates wait under the marked word that fewest of them share, so a text is held against few.
+    shared = Counter(w for marked in needed for w in marked)
+    waiting: dict[int | None, list[tuple[Template, set[int]]]] = {}
+    for model, marked in zip(models, needed):
+        waiting.setdefault(min(marked, key=shared.__getitem__, default=None), []).append((model, marked))
 
     def matches(text: np.ndarray, known: np.ndarray) -> list[dict]:
         found, here = [], set(text[known].tolist())
-        for model, marked in zip(models, needed):
+        for model, marked in (pair for word in (here & waiting.keys()) | {None} for pair in waiting.get(word, [])):
             if not marked <= here:
                 continue
             size = len(model.words)
