@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm import blocks, words
-from carelens.llm.store import saved
+from carelens.llm.store import keyed, saved
 
 INDEX = "doc_ids binary, first binary, terms binary, ends binary, positions binary"
 FOUND = "slice long, place int, doc_id long, n_words long, hits array<int>, items array<string>, near_items array<string>"
@@ -215,5 +215,7 @@ def benchmark_decontamination(spark: SparkSession, path: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark phrase."""
-    hit = saved(contamination(docs, benchmark).where(F.size("hits") > 0).select("doc_id"), "contaminated")
-    return docs.join(hit, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    rows = keyed(docs)
+    found = contamination(rows.select("_row_key", "text"), benchmark, id_col="_row_key")
+    hit = saved(found.where(F.size("hits") > 0).select(F.col("doc_id").alias("_row_key")), "contaminated")
+    return rows.join(hit, "_row_key", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))

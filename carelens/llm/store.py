@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carelens.streaming.storage import run_folder
 
@@ -12,3 +13,8 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     folder = run_folder(frame.sparkSession, name)
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` saved with a ``_row_key`` that no two rows share, whatever their ids."""
+    return saved(docs.withColumn("_row_key", F.monotonically_increasing_id()), "keyed")
