@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,17 +35,28 @@ class Blocks:
     buckets: int
 
     def send(self, emit: Callable[[pa.Table], Iterator[dict]]) -> DataFrame:
-        return self.frame.groupBy("block").applyInArrow(lambda t: _sent(t, emit), SENT)
+        return self.frame.groupBy("block").applyInArrow(lambda t: _sent(in_order(t), emit), SENT)
 
     def resend(self, replies: DataFrame, emit: Callable[[pa.Table, pa.Table], Iterator[dict]]) -> DataFrame:
         """Ask again, knowing the replies to an earlier question."""
         return self.frame.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
-            lambda t, r: _sent(t, lambda t: emit(t, r)), SENT)
+            lambda t, r: _sent(in_order(t), lambda t: emit(t, r)), SENT)
 
     def finish(self, replies: DataFrame, finish: Callable[[pa.Table, pa.Table], pa.Table], more: str) -> DataFrame:
         """``finish(block, replies)`` returns row, doc_id and the columns named in ``more``."""
         schema = T.StructType([self.frame.schema["row"], self.frame.schema["doc_id"], *T.StructType.fromDDL(more)])
-        return self.frame.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(finish, schema)
+        return self.frame.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
+            lambda t, r: finish(in_order(t), r), schema)
+
+
+def in_order(block: pa.Table) -> pa.Table:
+    """The rows of a block in the same order at every step.
+
+    Spark fetches the rows of a group from other executors in any order, while
+    notes and replies speak of places in the block.  Rows that agree in id and
+    text hold the same words, so either may come first.
+    """
+    return block.take(pc.sort_indices(block, [("doc_id", "ascending"), ("text", "ascending")]))
 
 
 def blocks_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -57,8 +69,9 @@ def blocks_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     total = docs.agg(F.sum(F.octet_length(F.col(f"`{text_col}`").cast("string")))).first()[0] or 0
     count = max(least, -(-total // block_bytes))
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
+    own = F.when(F.col(f"`{id_col}`").isNull(), F.col(f"`{text_col}`"))  # rows without an id are spread by their text
     frame = docs.select(
-        F.pmod(F.xxhash64(F.col(f"`{id_col}`"), F.lit(7)), F.lit(count)).cast("int").alias("block"),
+        F.pmod(F.xxhash64(F.col(f"`{id_col}`"), own, F.lit(7)), F.lit(count)).cast("int").alias("block"),
         F.col(f"`{id_col}`").cast("long").alias("doc_id"),
         F.col(f"`{text_col}`").cast("string").alias("text"),
         F.struct(*others).alias("row"))

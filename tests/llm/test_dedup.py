@@ -8,6 +8,7 @@ import re
 
 import pyarrow as pa
 
+from carelens.llm import blocks
 from carelens.llm.line_dedup import drop_frequent_lines, frequent_lines_removed
 from carelens.llm.near_duplicates import keep_one_of_each, link_counts, links_in_crowds, near_duplicate_classes, shingle_sets, signature
 from carelens.llm.substring_dedup import repeated_words
@@ -172,3 +173,14 @@ def test_a_crowd_in_many_parts(spark):
         low, high = sorted((root[link.a], root[link.b]))
         root = [low if r == high else r for r in root]
     assert root == classes_by_hand([set(s.tolist()) for s in sets])
+
+
+def test_blocks_whose_rows_come_in_another_order_each_time(docs, rows, monkeypatch):
+    """Spark fetches the rows of a group in any order, so every step must put them in its own."""
+    expected = [collected(repeated_words(docs), "n_removed", "kept"), collected(repeated_strings(docs), "n_removed", "kept")]
+
+    def shuffled(block, put_in_order=blocks.in_order):
+        return put_in_order(block.take(random.sample(range(len(block)), len(block))))
+
+    monkeypatch.setattr(blocks, "in_order", shuffled)
+    assert [collected(repeated_words(docs), "n_removed", "kept"), collected(repeated_strings(docs), "n_removed", "kept")] == expected
