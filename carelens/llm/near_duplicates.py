@@ -29,7 +29,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from carelens.llm import words
-from carelens.llm.components import components
+from carelens.llm.components import components, joined_components
 from carelens.llm.store import saved
 
 SHINGLE = 5
@@ -310,8 +310,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, recall: floa
     of_a, of_b = (roots.select(F.col("id").alias(side), F.col("root").alias(f"root_{side}")) for side in "ab")
     left = (pairs.join(first, ["a", "b"], "left_anti").join(of_a, "a", "left").join(of_b, "b", "left")
             .where(~F.coalesce(F.col("root_a") == F.col("root_b"), F.lit(False))))
-    links = links.unionByName(verify(left, "links"))
-    roots = components(links)
+    roots = joined_components(roots, verify(left, "links"))
 
     sizes = classes.select(F.col("id").alias("doc_id"), "n", "signature")
     members = near.dropDuplicates(["doc_id"]).join(sizes, "doc_id")
@@ -319,7 +318,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, recall: floa
     grouped = members.join(of_text, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
     more = saved(links_in_crowds(grouped, threshold, length), "links")
     if not more.isEmpty():
-        roots = components(links.unionByName(more))
+        roots = joined_components(roots, more)
         of_text = roots.withColumnRenamed("id", "doc_id")
 
     degree = roots.select("id", F.lit(None).cast("long").alias("n_links"))
