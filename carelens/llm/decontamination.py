@@ -215,7 +215,7 @@ def benchmark_decontamination(spark: SparkSession, path: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark phrase."""
-    rows = keyed(docs)
-    found = contamination(rows.select("_row_key", "text"), benchmark, id_col="_row_key")
-    hit = saved(found.where(F.size("hits") > 0).select(F.col("doc_id").alias("_row_key")), "contaminated")
-    return rows.join(hit, "_row_key", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    rows, key = keyed(docs)
+    found = contamination(rows.select(key, "text"), benchmark, id_col=key)
+    hit = saved(found.where(F.size("hits") > 0).select(F.col("doc_id").alias(key)), "contaminated")
+    return rows.join(hit, key, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))

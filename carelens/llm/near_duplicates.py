@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from carelens.llm import words
 from carelens.llm.components import components, joined_components
-from carelens.llm.store import saved
+from carelens.llm.store import keyed, saved
 
 SHINGLE = 5
 TREES, DEPTH = 20, 8
@@ -337,6 +337,13 @@ def near_duplicates(spark: SparkSession, path: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of each class stays, the one with the smallest id."""
-    extra = saved(near_duplicate_classes(docs, count_links=False).where("class_id <> doc_id").select("doc_id"), "extra_copies")
-    return docs.join(extra, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    """One document of each class stays, the one with the smallest id; rows without an id go first."""
+    rows, key = keyed(docs)
+    found = saved(near_duplicate_classes(rows.select(key, "text"), id_col=key, count_links=False)
+                  .where("n_copies > 1 OR class_id <> doc_id").select("class_id", F.col("doc_id").alias(key)), "copies")
+    # A class that only near copies joined lacks its first text so far.
+    found = found.union(found.select("class_id", F.col("class_id").alias(key))).distinct()
+    ids = found.join(rows.select(key, "doc_id"), key)
+    best = ids.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", key)).alias("best"))
+    extra = saved(found.join(best.select(F.col(f"best.{key}").alias(key)), key, "left_anti").select(key), "extra_copies")
+    return rows.join(extra, key, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))

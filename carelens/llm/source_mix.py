@@ -54,15 +54,17 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 def copies_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """Per document: ``row`` (the input columns), size, source_size, target and copies.
 
-    Rows with equal ids share one draw.  An empty table gives no rows.
+    Rows with equal ids share one draw; rows without an id draw by their text.  An empty table gives no rows.
     """
+    own = F.col(f"`{id_col}`")
+    own = F.when(own.isNull(), F.xxhash64(F.col(f"`{text_col}`"))).otherwise(own)
     sized = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
-                        F.col(f"`{id_col}`").alias("id"), F.col(f"`{source_col}`").alias("source"),
+                        F.xxhash64(own, F.lit(SEED)).alias("seed"), F.col(f"`{source_col}`").alias("source"),
                         word_count(F.col(f"`{text_col}`")).alias("size"))
     # Read back from a table, the targets have a known size: Spark sends a small
     # one to every task and joins a large one by shuffle.
     targets = saved(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))), "source_targets")
-    draw = F.pmod(F.xxhash64("id", F.lit(SEED)), F.lit(1 << 52)) / float(1 << 52)
+    draw = F.pmod("seed", F.lit(1 << 52)) / float(1 << 52)
     whole = F.floor("rate")
     mixed = sized.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
     return mixed.select("row", "size", "source_size", "target",

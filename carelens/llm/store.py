@@ -15,6 +15,9 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` saved with a ``_row_key`` that no two rows share, whatever their ids."""
-    return saved(docs.withColumn("_row_key", F.monotonically_increasing_id()), "keyed")
+def keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` saved with a key that no two rows share, whatever their ids, and the new column's name."""
+    key = "row_key"
+    while key in (c.lower() for c in docs.columns):
+        key += "_"
+    return saved(docs.withColumn(key, F.monotonically_increasing_id()), "keyed"), key

@@ -116,7 +116,7 @@ def test_near_copies_share_a_class(spark, docs, rows, no_docs):
         assert links == (sum(len(mine & s) >= 0.8 * len(mine | s) for s in texts) - 1 if mine and doc_id is not None else 0)
     assert found[100][1] == 3
     kept = {r.doc_id for r in keep_one_of_each(more).collect()}
-    assert kept == {d for d in root if root[d] == d}
+    assert kept == {d for d in root if root[d] == d and d is not None}  # the row without an id is a copy
     assert near_duplicate_classes(no_docs).count() == 0
 
 
@@ -184,3 +184,11 @@ def test_blocks_whose_rows_come_in_another_order_each_time(docs, rows, monkeypat
 
     monkeypatch.setattr(blocks, "in_order", shuffled)
     assert [collected(repeated_words(docs), "n_removed", "kept"), collected(repeated_strings(docs), "n_removed", "kept")] == expected
+
+
+def test_of_copies_with_equal_or_no_ids_one_stays(spark):
+    rows = [(7, "a b c d e f"), (7, "a b c d e f"), (None, "a b c d e f"), (3, "a b c d e f"), (None, "g h"), (None, "g h"), (4, None), (4, "")]
+    docs = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "doc_id int, text string, row_key int")
+    kept = keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, "g h"), (3, "a b c d e f"), (4, ""), (4, "")]
