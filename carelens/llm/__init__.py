@@ -1,5 +1 @@
 """Operators that prepare text corpora for training language models."""
-
-from carelens.session import ship_library
-
-ship_library()  # executors need not have the package

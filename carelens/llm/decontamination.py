@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm import blocks, words
-from carelens.llm.store import keyed, saved
+from carelens.llm.store import input_table, keyed, saved
 
 INDEX = "doc_ids binary, first binary, terms binary, ends binary, positions binary"
 FOUND = "slice long, place int, doc_id long, n_words long, hits array<int>, items array<string>, near_items array<string>"
@@ -205,8 +205,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop:
 
 def benchmark_decontamination(spark: SparkSession, path: str) -> DataFrame:
     """Documents with the words and items they share with the benchmark."""
-    docs = spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "text")
-    found = contamination(docs, spark.read.parquet(f"{path}/benchmark.parquet"))
+    docs = input_table(spark, path, "documents").select("doc_id", "text")
+    found = contamination(docs, input_table(spark, path, "benchmark"))
     return found.select(
         "doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", F.array_sort("items")), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"),

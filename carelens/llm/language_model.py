@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm import blocks, words
+from carelens.llm.store import input_table
 
 BEGIN, END = np.uint64(1), np.uint64(2)  # marks at both ends of a text; only the end counts as a token
 PRIOR = 0.5  # added to every word's count, and once for all unseen words
@@ -171,4 +172,4 @@ def text_scores(docs: DataFrame, order: int = 2, strength: float = 50.0, id_col:
 
 def language_model_scores(spark: SparkSession, path: str) -> DataFrame:
     """Every document's log-probability under a bigram model of the corpus."""
-    return text_scores(spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "text")).drop("row")
+    return text_scores(input_table(spark, path, "documents").select("doc_id", "text")).drop("row")

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from carelens.llm import words
 from carelens.llm.license_templates import TEMPLATES
+from carelens.llm.store import input_table
 
 NOTICES = "notices array<struct<license: string, first_word: bigint, last_word: bigint, coverage: double>>"
 
@@ -158,6 +159,6 @@ def _lowered(column) -> tuple[np.ndarray, np.ndarray]:
 
 def license_scan(spark: SparkSession, path: str) -> DataFrame:
     """The licences that every document names, and the best coverage of a notice."""
-    found = license_notices(spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "text"))
+    found = license_notices(input_table(spark, path, "documents").select("doc_id", "text"))
     return found.select("row.doc_id", F.array_sort(F.array_distinct("notices.license")).alias("licenses"),
                         F.size("notices").cast("long").alias("n_notices"), F.array_max("notices.coverage").alias("coverage"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm import blocks, words
+from carelens.llm.store import input_table
 
 NEWLINE = words.byte_class((0x0A, 0x0A))
 COUNTS = np.dtype([("docs", "<i8"), ("first", "<i8")])
@@ -156,7 +157,7 @@ def frequent_lines_removed(docs: DataFrame, min_docs: int = 10, keep_first: bool
 
 def line_dedup(spark: SparkSession, path: str) -> DataFrame:
     """Documents without the lines that ten or more documents share."""
-    found = frequent_lines_removed(spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "text"))
+    found = frequent_lines_removed(input_table(spark, path, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
 
 

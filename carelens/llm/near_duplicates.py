@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from carelens.llm import words
 from carelens.llm.components import components, joined_components
-from carelens.llm.store import keyed, saved
+from carelens.llm.store import input_table, keyed, saved
 
 SHINGLE = 5
 TREES, DEPTH = 20, 8
@@ -333,7 +333,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, recall: floa
 
 def near_duplicates(spark: SparkSession, path: str) -> DataFrame:
     """The class of near copies that every document belongs to."""
-    return near_duplicate_classes(spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "text"))
+    return near_duplicate_classes(input_table(spark, path, "documents").select("doc_id", "text"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm import blocks, words
+from carelens.llm.store import input_table
 
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 LETTERS = words.NOT_SPACE & ~words.byte_class((0x80, 0xBF))  # the first byte of each character in a word
@@ -121,7 +122,7 @@ def ablation(ledger: DataFrame, policy: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, path: str, policy: str = "v1") -> DataFrame:
     """Every document's measures, failure bits and whether the policy keeps it."""
-    docs = spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "text")
+    docs = input_table(spark, path, "documents").select("doc_id", "text")
     ledger = quality_ledger(docs.select("doc_id", "text"))
     return ledger.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          (~passes("base")).alias("base_failed"), (passes("base") & passes(policy)).alias("kept"), "failed")

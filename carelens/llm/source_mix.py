@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from carelens.llm.store import saved
+from carelens.llm.store import input_table, saved
 
 WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
@@ -73,7 +73,7 @@ def copies_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", s
 
 def source_mix(spark: SparkSession, path: str) -> DataFrame:
     """How many words the mix takes of every document."""
-    docs = spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "source", "text")
+    docs = input_table(spark, path, "documents").select("doc_id", "source", "text")
     return copies_of(docs).select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 

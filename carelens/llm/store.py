@@ -2,11 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import shutil
+import tempfile
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.streaming.storage import run_folder
 
+PACKAGE = Path(__file__).parents[1]
+_SHIPPED: set[str] = set()
+
+
+def input_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """An input table of a corpus job; executors without this package get it as a file."""
+    application = spark.sparkContext.applicationId
+    if application not in _SHIPPED:
+        archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='carelens-')}/{PACKAGE.name}", "zip", PACKAGE.parent, PACKAGE.name)
+        spark.sparkContext.addPyFile(archive)
+        _SHIPPED.add(application)
+    return spark.read.parquet(f"{path}/{name}.parquet")
+
 
 def saved(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` once and read it back: its lineage ends there and its size is known."""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm import blocks, words
+from carelens.llm.store import input_table
 
 # Differences of these residues give every residue of the period.
 COVERS = {3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16)}
@@ -112,5 +113,5 @@ def repeated_words(docs: DataFrame, window: int = 13, id_col: str = "doc_id", te
 
 def substring_dedup(spark: SparkSession, path: str) -> DataFrame:
     """Documents without passages of 13 words that an earlier document holds."""
-    found = repeated_words(spark.read.parquet(f"{path}/documents.parquet"))
+    found = repeated_words(input_table(spark, path, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

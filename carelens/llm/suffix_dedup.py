@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm import blocks, words
+from carelens.llm.store import input_table
 
 GRAM = 32
 SEGMENT = 1 << 19  # places looked at together
@@ -223,5 +224,5 @@ def repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
 
 def suffix_dedup(spark: SparkSession, path: str) -> DataFrame:
     """Documents without strings of 100 bytes that occur earlier in the corpus."""
-    found = repeated_strings(spark.read.parquet(f"{path}/documents.parquet").select("doc_id", "text"))
+    found = repeated_strings(input_table(spark, path, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

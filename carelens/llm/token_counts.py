@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm import words
+from carelens.llm.store import input_table
 
 CHUNK, OVERLAP = 1 << 15, 1 << 8
 LOOKAHEAD = 8  # characters after a word that can change where it ends
@@ -106,5 +107,5 @@ def document_token_counts(spark: SparkSession, path: str, tokenizer: str | None
     the environment variable TOKENIZER_DIR names.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    found = token_counts(spark.read.parquet(f"{path}/documents.parquet"), tokenizer)
+    found = token_counts(input_table(spark, path, "documents"), tokenizer)
     return found.withColumn("over_limit", F.col("n_tokens") > limit)

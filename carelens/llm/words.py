@@ -167,7 +167,7 @@ def join_words(words: Words, offsets: np.ndarray, keep: np.ndarray) -> pa.Array:
     return select_bytes(data, offsets, inside).cast(pa.large_string()).cast(pa.string())
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with about ``size`` bytes of text each."""
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False)
