@@ -14,7 +14,7 @@ from carelens.llm.line_dedup import drop_frequent_lines
 from carelens.llm.near_duplicates import keep_one_of_each
 from carelens.llm.quality_rules import keep_good
 from carelens.llm.source_mix import emit_mix
-from carelens.llm.store import saved
+from carelens.llm.store import input_table, saved
 
 
 def quality(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
@@ -34,7 +34,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
 
 def benchmark(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Documents that hold a benchmark passage go."""
-    return drop_contaminated(docs, spark.read.parquet(f"{path}/benchmark.parquet"))
+    return drop_contaminated(docs, input_table(spark, path, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, path: str) -> DataFrame:
-    docs = spark.read.parquet(f"{path}/documents.parquet")
+    docs = input_table(spark, path, "documents")
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, path), name.replace(" ", "_"))
     return docs
