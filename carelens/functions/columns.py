@@ -104,3 +104,17 @@ def blank_to_null(c) -> Column:
 
 def days_between(later, earlier) -> Column:
     return F.datediff(col_or_name(later), col_or_name(earlier)).cast("int")
+
+
+def valid_json(text) -> Column:
+    """Whether a text is one JSON value and nothing else; null for a null text.
+
+    Spark's readers stop after the first value, so the text is read inside a list,
+    where a stray ``}`` or further text breaks it, and inside an object, where a
+    stray ``]`` or a second value does.
+    """
+    text = col_or_name(text)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    strict = {"columnNameOfCorruptRecord": "broken", "allowSingleQuotes": "false"}
+    inside = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string, broken string", strict)
+    return F.when(text.isNotNull(), F.coalesce(alone & inside["broken"].isNull(), F.lit(False)))

@@ -13,8 +13,8 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from carelens.plans import (
-    activity, adherence, device_logs, engagement, football, hr, ingest, nps, pages, property,
-    quality, risk, survey,
+    activation, activity, adherence, corrections, device_logs, engagement, football, hr, ingest, nps,
+    pages, patient_lists, prescribed, property, publish, quality, risk, survey,
 )
 from carelens.sources.tables import Tables
 from carelens.streaming import jobs as stream_jobs
@@ -59,6 +59,13 @@ compliance_category = job(adherence.compliance_category)
 compliance_weeks = job(adherence.compliance_weeks)
 streak_buckets = job(adherence.streak_buckets)
 cohort_profile = job(adherence.cohort_profile)
+adherence_as_prescribed = job(prescribed.adherence_as_prescribed)
+
+# Patient lists and tables
+patient_totals = job(patient_lists.patient_totals)
+patient_list_coverage = job(patient_lists.patient_list_coverage)
+daily_vitals_wide = job(patient_lists.daily_vitals_wide)
+patient_tables_refresh = job(publish.patient_tables_refresh)
 
 # HR reporting
 annual_compensation = job(hr.annual_compensation)
@@ -87,6 +94,7 @@ property_clean = job(property.property_clean)
 property_duplicates = job(property.property_duplicates)
 null_profile = job(property.null_profile)
 vacancy_value_counts = job(property.vacancy_value_counts)
+property_corrections = job(corrections.property_corrections)
 
 # Score survey
 nps_categories = job(nps.nps_categories)
@@ -133,6 +141,8 @@ task_counts_last7 = job(engagement.task_counts_last7)
 daily_task_counts = job(engagement.daily_task_counts)
 weekly_active_list = job(engagement.weekly_active_list)
 onboarding_answers = job(engagement.onboarding_answers)
+onboarding_fields = job(engagement.onboarding_fields)
+activation_days_rolling = job(activation.activation_days_rolling)
 activated_weekly_behaviour = job(engagement.activated_weekly_behaviour)
 clinic_report = job(engagement.clinic_report)
 

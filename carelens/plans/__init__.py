@@ -7,6 +7,7 @@ result plain SQL can state; the test-suite compares each job with it.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
@@ -18,7 +19,8 @@ SAME_RESULT = {"adherence_daily_incremental": "adherence_daily"}
 
 
 def reference_sql() -> dict[str, str]:
-    """Reference SQL per query name."""
-    sql = {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    """Reference SQL per query name; ``{other}`` in a file stands for the result of another query."""
+    files = {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    sql = {name: re.sub(r"\{([a-z_]+)\}", lambda m: f"({files[m[1]]})", text) for name, text in files.items()}
     sql.update({name: sql[other] for name, other in SAME_RESULT.items()})
     return sql

@@ -422,7 +422,3 @@ def write_daily_table(t: Tables, destination: str) -> None:
     """Overwrite the daily adherence table, partitioned by month."""
     (adherence_daily(t).withColumn("month", F.trunc("day", "month"))
      .write.mode("overwrite").partitionBy("month").parquet(destination))
-
-
-def write_cohort_table(t: Tables, destination: str) -> None:
-    cohort_profile(t).write.mode("overwrite").parquet(destination)

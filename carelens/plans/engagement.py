@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions.columns import count_where, exact_ratio, iso_week, iso_year, percent
-from carelens.operators.relational import latest_per_key
+from carelens.operators.relational import first_per_key, latest_per_key
 from carelens.plans.ingest import active_patients
 from carelens.sources.tables import Tables
 
@@ -32,7 +32,7 @@ APPOINTMENT = "appointment-scheduled"
 
 
 def patient_events(t: Tables, types: list[str] | None = None, *extra: tuple[str, F.Column]) -> DataFrame:
-    """Distinct events of real patients keyed by client id (copies removed)."""
+    """Events of real patients keyed by client id, re-delivered copies included."""
     ev = t.app_events
     if types is not None:
         ev = ev.filter(F.col("type").isin(types))
@@ -223,6 +223,32 @@ def onboarding_answers(t: Tables) -> DataFrame:
     return latest.select(*cols)
 
 
+# Where onboarding answers are found, best place first: field, question, and the part of the answer.
+ONBOARDING_PATHS = [
+    ("age", "Q-age", "text"), ("years", "Q-dialysis-years", "text"),
+    ("helper", "V-support", "option"), ("helper", "Q-caregiver", "option"),
+    ("goal", "Q-goal", "option"), ("goal", "Q-goal", "text"),
+]
+
+
+def onboarding_fields(t: Tables, paths: list[tuple[str, str, str]] | None = None) -> DataFrame:
+    """Latest onboarding answers by field, read by a list of places that may hold them.
+
+    A new question needs a new entry in ``paths`` (field, question id, ``text`` or
+    ``option``) and no new code.  The latest event that answers a field counts, and
+    in it the first place that does.
+    """
+    places = [(rank, *path) for rank, path in enumerate(ONBOARDING_PATHS if paths is None else paths)]
+    places = t.spark.createDataFrame(places, "rank int, field string, question_id string, part string")
+    events = patient_events(t, [VIDEOASK], ("title", F.col("payload.form.title")), ("answers", F.col("payload.form.answers")))
+    answers = events.filter(F.col("title") == ONBOARDING).select(
+        "client_id", "event_ts", "event_id", F.posexplode("answers").alias("at", "answer")).withColumn("question_id", F.col("answer.question_id"))
+    value = F.when(F.col("part") == "text", F.col("answer.input_text")).when(F.col("part") == "option", F.get("answer.options", F.lit(0)))
+    found = answers.join(places, "question_id").withColumn("value", F.trim(value)).filter(F.col("value") != "")
+    best = first_per_key(found, ["client_id", "field"], [F.desc("event_ts"), F.desc("event_id"), "rank", "at"])
+    return best.select("client_id", "field", "value", "question_id", "event_ts")
+
+
 MESSAGES = [SMS_SEND, EMAIL_SEND]
 
 

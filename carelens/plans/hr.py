@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carelens.functions.columns import EXACT
 from carelens.operators.relational import ties_at_extreme
 from carelens.sources.tables import Tables
 
@@ -71,22 +72,31 @@ def departments_without_employees(t: Tables) -> DataFrame:
              .select("department_id", "department_name"))
 
 
+def _extreme_averages(rows: DataFrame, key: str, highest: bool) -> DataFrame:
+    """The groups with the highest or lowest average salary, ties kept.
+
+    Whole cents are compared first, then what remains over them to 18 digits,
+    which tells apart any two averages over up to a billion salaries each.
+    """
+    g = rows.groupBy(key).agg(F.sum("salary").alias("_sum"), F.count("salary").alias("_n"))
+    cents = (F.col("_sum") * 100).cast("decimal(38,0)")
+    g = g.withColumn("_cents", F.floor(cents / F.col("_n")).cast("decimal(38,0)"))
+    g = g.withColumn("_rest", (cents - F.col("_cents") * F.col("_n")).cast(EXACT) / F.col("_n").cast(EXACT))
+    kept = ties_at_extreme(ties_at_extreme(g, "_cents", highest), "_rest", highest)
+    return kept.withColumn("avg_salary", F.col("_sum").cast("double") / F.col("_n"))
+
+
 def job_salary_extremes(t: Tables) -> DataFrame:
+    """The jobs with the lowest average salary and the departments with the highest."""
     paid = t.employees.filter(F.col("salary").isNotNull())
-    by_job = paid.groupBy("job_id").agg(F.avg("salary").alias("avg_salary"))
-    lowest = ties_at_extreme(by_job, "avg_salary", highest=False).join(
-        t.jobs.select("job_id", "job_title"), "job_id", "left").select(
-        F.lit("lowest_job").alias("kind"), F.col("job_id").alias("group_id"),
-        F.col("job_title").alias("group_name"), F.col("avg_salary").cast("double").alias("avg_salary"))
-    by_dept = (paid.filter(F.col("department_id").isNotNull())
-               .groupBy("department_id").agg(F.avg("salary").alias("avg_salary")))
-    highest = ties_at_extreme(by_dept, "avg_salary", highest=True).join(
-        t.departments.select("department_id", "department_name"), "department_id", "left").select(
-        F.lit("highest_department").alias("kind"),
-        F.col("department_id").cast("string").alias("group_id"),
-        F.col("department_name").alias("group_name"),
-        F.col("avg_salary").cast("double").alias("avg_salary"))
-    return lowest.unionByName(highest)
+    lowest = _extreme_averages(paid, "job_id", highest=False).join(t.jobs.select("job_id", "job_title"), "job_id", "left")
+    in_department = paid.filter(F.col("department_id").isNotNull())
+    highest = _extreme_averages(in_department, "department_id", highest=True).join(
+        t.departments.select("department_id", "department_name"), "department_id", "left")
+    return lowest.select(F.lit("lowest_job").alias("kind"), F.col("job_id").alias("group_id"),
+                         F.col("job_title").alias("group_name"), "avg_salary").unionByName(
+        highest.select(F.lit("highest_department").alias("kind"), F.col("department_id").cast("string").alias("group_id"),
+                       F.col("department_name").alias("group_name"), "avg_salary"))
 
 
 def above_department_average(t: Tables) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelens.functions.columns import blank_to_null, care_day, expected_per_day, utc_month_start
+from carelens.functions.columns import blank_to_null, care_day, expected_per_day, utc_month_start, valid_json
 from carelens.operators.relational import earliest_per_key, latest_per_key
 from carelens.sources.tables import Tables
 
@@ -68,7 +68,7 @@ def _parsed(text, schema) -> F.Column:
 
 
 def _parses(parsed: F.Column, text) -> F.Column:
-    return F.col(text).isNotNull() & parsed.isNotNull() & parsed[MALFORMED].isNull()
+    return F.coalesce(valid_json(text), F.lit(False)) & parsed.isNotNull() & parsed[MALFORMED].isNull()
 
 
 def active_patients(t: Tables) -> DataFrame:

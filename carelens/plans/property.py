@@ -56,11 +56,17 @@ def property_duplicates(t: Tables) -> DataFrame:
                     F.col("_dup_rank").cast("int").alias("dup_rank")))
 
 
+def parcel_addresses(sales: DataFrame) -> DataFrame:
+    """The address of each parcel's first sale that has one."""
+    sales = sales.withColumn("_address", blank_to_null(F.col("property_address")))
+    return (sales.filter(F.col("_address").isNotNull())
+            .groupBy("parcel_id")
+            .agg(F.min_by("_address", "unique_id").alias("_parcel_address")))
+
+
 def property_clean(t: Tables) -> DataFrame:
     sales = t.property_sales.withColumn("_address", blank_to_null(F.col("property_address")))
-    known = (sales.filter(F.col("_address").isNotNull())
-             .groupBy("parcel_id")
-             .agg(F.min_by("_address", "unique_id").alias("_parcel_address")))
+    known = parcel_addresses(t.property_sales)
     kept = (sales.withColumn("_dup_rank", F.row_number().over(
                 Window.partitionBy(*SALE_KEYS).orderBy("unique_id")))
             .filter(F.col("_dup_rank") == 1))
@@ -79,11 +85,6 @@ def property_clean(t: Tables) -> DataFrame:
         "total_value")
 
 
-def write_clean_register(t: Tables, destination: str, mode: str = "overwrite") -> None:
-    """Write the cleaned register to ``destination`` (the raw table is untouched)."""
-    property_clean(t).write.mode(mode).parquet(destination)
-
-
 def vacancy_value_counts(t: Tables) -> DataFrame:
     s = t.property_sales.filter(F.col("sold_as_vacant").isNotNull())
     return (s.groupBy(F.col("sold_as_vacant").alias("raw_value")).count()

@@ -9,29 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from carelens.plans.ingest import MALFORMED, SETTINGS, TREATMENT, VITAL
+from carelens.functions.columns import valid_json
+from carelens.plans.ingest import SETTINGS, TREATMENT, VITAL
 from carelens.sources.tables import Tables
 
-_ANY_OBJECT = T.StructType([T.StructField(MALFORMED, T.StringType(), True)])
-
 ROW_CHECKS = ["unknown_patient", "bad_json", "late", "null_tenant", "missing_payload_part"]
 CHECKS = ["redelivered", "vital_resent", *ROW_CHECKS]
 
 
-def _broken_json(text: F.Column) -> F.Column:
-    parsed = F.from_json(text, _ANY_OBJECT, {"columnNameOfCorruptRecord": MALFORMED})
-    return text.isNull() | parsed.isNull() | parsed[MALFORMED].isNotNull()
-
-
 def flagged_events(t: Tables) -> DataFrame:
     """One row per event id with a flag per row-level check."""
     def build():
         ev = t.app_events.select(
             "event_id", "type", "tenant", "event_ts", "received_at",
             F.col("payload.client_id").alias("client_id"),
-            (F.col("type").isin(TREATMENT, SETTINGS) & _broken_json(F.col("payload.value"))).alias("bad_json"),
+            (F.col("type").isin(TREATMENT, SETTINGS) & ~F.coalesce(valid_json("payload.value"), F.lit(False))).alias("bad_json"),
             F.col("payload.vital.vital_id").alias("vital_id"),
             F.col("payload.vital").isNull().alias("_no_vital"))
         ev = ev.groupBy(*ev.columns).agg(F.count(F.lit(1)).alias("copies"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import os
 import tempfile
 
@@ -11,7 +12,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from carelens import jobs
-from carelens.plans import device_logs, ingest, nps, property, survey
+from carelens.functions.columns import valid_json
+from carelens.plans import device_logs, hr, ingest, nps, property, survey
 from carelens.sources.schemas import APP_EVENTS, PATIENTS
 from carelens.sources.tables import Tables
 from carelens.streaming import adherence
@@ -106,3 +108,31 @@ def test_answers_add_up_per_variable(spark, sf0001):
     answers = t.survey_responses.toPandas()
     totals = rows.groupby("variable").respondents.sum()
     assert len(totals) > 0 and all(answers[v].notna().sum() == n for v, n in totals.items())
+
+
+def test_only_whole_json_texts_are_valid(spark):
+    good = ['{"a":"x"}', " [1,2] ", "5", '"s"', "null", '{"a":1,"a":2}', '{"a":"it\'s"}']
+    bad = ['{"a":"x"} junk', "{'a':'x'}", '{"a":1},{"b":1}', '{"a":1}]', '{"a":1}],[1', '{"a":1}}', '{"a":', "", " ", "x", "1 2"]
+    rows = spark.createDataFrame([(v,) for v in [*good, *bad, None]], "v string").select("v", valid_json("v").alias("ok")).collect()
+    assert {r.v: r.ok for r in rows} == dict.fromkeys(good, True) | dict.fromkeys(bad, False) | {None: None}
+
+
+def test_text_after_a_treatment_goes_to_quarantine(spark, sf0001):
+    at = dt.datetime(2024, 2, 1, 12)
+    values = ['{"treatmentId":"a"}', '{"treatmentId":"b"} junk', "{'treatmentId':'c'}"]
+    events = spark.createDataFrame([{"event_id": i, "type": "capd-treatment-recorded", "event_ts": at, "received_at": at, "payload": {
+        "source_id": "s", "client_id": "c", "value": v}} for i, v in enumerate(values)], APP_EVENTS)
+    t = Tables(spark, sf0001).with_table("app_events", events)
+    assert [r.treatment_id for r in ingest.treatment_sessions(t).collect()] == ["a"]
+    assert sorted(r.event_id for r in ingest.treatment_quarantine(t).collect()) == [1, 2]
+
+
+def test_averages_that_round_alike_are_no_tie(spark, sf0001):
+    """100.0000049975 and 100.0000049950 agree in six decimals."""
+    def staff(job, department, people, extra):
+        return [(job, department, decimal.Decimal("100.01" if i < extra else "100.00")) for i in range(people)]
+
+    rows = staff("A", 1, 2001, 1) + staff("B", 2, 2002, 1) + staff("C", 3, 4004, 2)
+    frame = spark.createDataFrame(rows, "job_id string, department_id long, salary decimal(8,2)")
+    found = hr.job_salary_extremes(Tables(spark, sf0001).with_table("employees", frame)).collect()
+    assert sorted((r.kind, r.group_id) for r in found) == [("highest_department", "1"), ("lowest_job", "B"), ("lowest_job", "C")]
