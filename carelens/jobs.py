@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelens.plans import (
     activation, activity, adherence, corrections, device_logs, engagement, football, hr, ingest, nps,
-    pages, patient_lists, prescribed, property, publish, quality, risk, survey,
+    pages, patient_lists, patient_report as reports, prescribed, property, publish, quality, risk, survey,
 )
 from carelens.sources.tables import Tables
 from carelens.streaming import jobs as stream_jobs
@@ -72,6 +72,7 @@ annual_compensation = job(hr.annual_compensation)
 salary_grades = job(hr.salary_grades)
 employee_details_view = job(hr.employee_details_view)
 manager_hierarchy = job(hr.manager_hierarchy)
+org_payroll = job(hr.org_payroll)
 departments_without_employees = job(hr.departments_without_employees)
 job_salary_extremes = job(hr.job_salary_extremes)
 above_department_average = job(hr.above_department_average)
@@ -88,6 +89,7 @@ team_heavy_losses = job(football.team_heavy_losses)
 league_vs_overall_goals = job(football.league_vs_overall_goals)
 running_goal_totals = job(football.running_goal_totals)
 season_month_max = job(football.season_month_max)
+league_standings = job(football.league_standings)
 
 # Property register
 property_clean = job(property.property_clean)
@@ -145,6 +147,7 @@ onboarding_fields = job(engagement.onboarding_fields)
 activation_days_rolling = job(activation.activation_days_rolling)
 activated_weekly_behaviour = job(engagement.activated_weekly_behaviour)
 clinic_report = job(engagement.clinic_report)
+patient_report = job(reports.patient_report)
 
 # Likert survey statistics
 survey_scale_scores = job(survey.survey_scale_scores)
@@ -165,6 +168,7 @@ value_label_decode = job(survey.value_label_decode)
 event_stream_ingest = stream_jobs.event_stream_ingest
 vital_stream_dedup = stream_jobs.vital_stream_dedup
 event_stream_daily_counts = stream_jobs.event_stream_daily_counts
+inactivity_alerts = stream_jobs.inactivity_alerts
 adherence_daily_incremental = stream_jobs.adherence_daily_incremental
 
 # Data quality

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelens.functions.columns import EXACT, exact_ratio
+from carelens.functions.columns import EXACT, count_where, exact_ratio
 from carelens.sources.tables import Tables
 
 
@@ -104,3 +104,19 @@ def season_month_max(t: Tables, month: int = 8) -> DataFrame:
     return g.crossJoin(F.broadcast(overall)).select(
         "season", F.col("max_goals").cast("int"), F.col("max_goals_in_month").cast("int"),
         F.col("overall_max").cast("int"))
+
+
+def league_standings(t: Tables) -> DataFrame:
+    """Final table of every league and season; teams equal in points, goal difference and goals share a rank."""
+    sides = F.array(*[F.struct(F.col(f"{own}_team_id").alias("team_id"), F.col(f"{own}_team_goal").alias("own"), F.col(f"{other}_team_goal").alias("other"))
+                      for own, other in (("home", "away"), ("away", "home"))])
+    own, other = F.col("own"), F.col("other")
+    played = t.matches.filter("home_team_goal IS NOT NULL AND away_team_goal IS NOT NULL").select("season", "country_id", F.inline(sides))
+    g = played.groupBy("season", "country_id", "team_id").agg(
+        F.count(F.lit(1)).alias("played"), count_where(own > other).alias("won"), count_where(own == other).alias("drawn"),
+        count_where(own < other).alias("lost"), F.sum("own").alias("goals_for"), F.sum("other").alias("goals_against"))
+    g = g.withColumn("points", 3 * F.col("won") + F.col("drawn"))
+    best = Window.partitionBy("season", "country_id").orderBy(F.desc("points"), F.desc(F.col("goals_for") - F.col("goals_against")), F.desc("goals_for"))
+    names = t.teams.select("team_id", F.col("team_long_name").alias("team_name"))
+    return g.withColumn("rank", F.rank().over(best)).join(names, "team_id", "left").select(
+        "season", "country_id", "team_id", "team_name", "played", "won", "drawn", "lost", "goals_for", "goals_against", "points", "rank")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelens.functions.columns import EXACT
+from carelens.operators.hierarchy import totals_below
 from carelens.operators.relational import ties_at_extreme
 from carelens.sources.tables import Tables
 
@@ -66,6 +67,17 @@ def manager_hierarchy(t: Tables) -> DataFrame:
              .select("e.employee_id", "e.last_name", "e.manager_id", "manager_last_name"))
 
 
+def org_payroll(t: Tables) -> DataFrame:
+    """Head count and payroll under each manager, over all levels."""
+    staff = t.employees
+    nodes = staff.select(F.col("employee_id").alias("id"), F.col("manager_id").alias("up"), F.coalesce("salary", F.lit(0)).cast("decimal(18,2)").alias("amount"))
+    direct = staff.filter("manager_id <> employee_id").groupBy(F.col("manager_id").alias("id")).agg(F.count(F.lit(1)).alias("direct_reports"))
+    found = totals_below(nodes).filter("below > 0").join(direct, "id", "left")
+    return found.join(staff.select(F.col("employee_id").alias("id"), "last_name"), "id").select(
+        F.col("id").alias("employee_id"), "last_name", F.coalesce("direct_reports", F.lit(0)).alias("direct_reports"),
+        F.col("below").alias("all_reports"), F.col("levels").cast("int").alias("levels"), F.col("amount").cast("decimal(18,2)").alias("payroll"))
+
+
 def departments_without_employees(t: Tables) -> DataFrame:
     staffed = t.employees.select("department_id").filter(F.col("department_id").isNotNull())
     return (t.departments.join(staffed, "department_id", "left_anti")

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
+import random
 
 from pyspark.sql import functions as F
 
+from carelens.operators.hierarchy import totals_below
 from carelens.operators.relational import first_per_key, ties_at_extreme
 from carelens.operators.sequence import next_later, next_rows
 from carelens.operators.timeline import calendar_spine, run_length_staged
@@ -75,3 +78,23 @@ def test_first_per_key_and_ties(spark):
     assert top == {"a": 1, "b": 3, "c": 4}
     assert sorted(r.id for r in ties_at_extreme(df, "v", highest=True).collect()) == [4, 5]
     assert sorted(r.id for r in ties_at_extreme(df, "v", highest=False).collect()) == [3]
+
+
+def test_totals_below_each_node_of_any_hierarchy(spark):
+    """Trees, long chains, rings with trees on them, a node above itself, and parents that don't exist."""
+    rng = random.Random(7)
+    up = {i: rng.choice([None, 999, *range(i)][:i + 2][-6:]) for i in range(60)}
+    up |= {i: i - 1 for i in range(101, 140)} | {100: None}
+    up |= {200: 201, 201: 202, 202: 203, 203: 200, 204: 201, 205: 204, 206: 205, 207: 202, 210: 210, 211: 210, 220: 221, 221: 220}
+    amount = {i: i % 7 for i in up}
+    expected = {i: [0, 0, 0] for i in up}
+    for i in up:
+        seen, at, steps = {i}, up[i], 1
+        while at in up and at not in seen:
+            seen.add(at)
+            mine = expected[at]
+            expected[at] = [mine[0] + 1, max(mine[1], steps), mine[2] + amount[i]]
+            at, steps = up[at], steps + 1
+    nodes = spark.createDataFrame([(i, u, decimal.Decimal(amount[i])) for i, u in up.items()], "id long, up long, amount decimal(18,2)")
+    assert {r.id: [r.below, r.levels, r.amount] for r in totals_below(nodes).collect()} == expected
+    assert totals_below(nodes.limit(0)).count() == 0
