@@ -202,35 +202,28 @@ def device_log_clean(t: Tables) -> DataFrame:
 # --------------------------------------------------------------------------- vitals
 
 def vital_rows(t: Tables, *extra: str) -> DataFrame:
-    """Vital readings as flat rows, one per delivered event (copies removed).
+    """Vital readings as flat rows, re-delivered copies included.
 
-    ``extra`` names further fields of the vital record to carry along.
+    Each use picks one row per reading or patient, so copies need no shuffle of
+    their own.  ``extra`` names further fields of the vital record to carry along.
     """
-    return t.derived(f"vital_rows:{extra}", lambda: typed_events(
-        t, [VITAL],
-        ("received_at", F.col("received_at")),
-        ("source_id", F.col("payload.source_id")),
-        ("client_id", F.col("payload.client_id")),
-        ("vital_id", F.col("payload.vital.vital_id")),
-        ("vital_type", F.col("payload.vital.vital_type")),
-        ("time_zone", F.col("payload.vital.time_zone")),
-        ("entry_method", F.col("payload.vital.source.type")),
-        *[(name, F.col(f"payload.vital.{name}")) for name in extra],
-    ))
+    return t.derived(f"vital_rows:{extra}", lambda: t.app_events.filter(F.col("type") == VITAL).select(
+        "event_id", "event_ts", "received_at", "payload.source_id", "payload.vital.vital_id", "payload.vital.vital_type",
+        "payload.vital.time_zone", F.col("payload.vital.source.type").alias("entry_method"),
+        *[f"payload.vital.{name}" for name in extra]))
 
 
 def patient_time_zone(t: Tables) -> DataFrame:
     """Time zone per real patient: the register's, else the latest vital's."""
     def build():
+        people = active_patients(t).select("source_id", "client_id", blank_to_null("time_zone").alias("own_zone"))
+        # Only patients without a registered zone are looked up in the readings.
+        unknown = people.filter(F.col("own_zone").isNull()).select("source_id")
         zoned = vital_rows(t).filter(F.col("time_zone").isNotNull()).select(
-            "source_id", "event_ts", "event_id", F.col("time_zone").alias("vital_zone"))
-        from_vitals = latest_per_key(zoned, ["source_id"], "event_ts", "event_id").select(
-            "source_id", "vital_zone")
-        people = active_patients(t).select("source_id", "client_id", "time_zone")
+            "source_id", "event_ts", "event_id", F.col("time_zone").alias("vital_zone")).join(unknown, "source_id", "left_semi")
+        from_vitals = latest_per_key(zoned, ["source_id"], "event_ts", "event_id").select("source_id", "vital_zone")
         return people.join(from_vitals, "source_id", "left").select(
-            "source_id", "client_id",
-            F.when(F.col("time_zone").isNotNull() & (F.col("time_zone") != ""), F.col("time_zone"))
-             .otherwise(F.col("vital_zone")).alias("time_zone"))
+            "source_id", "client_id", F.coalesce("own_zone", "vital_zone").alias("time_zone"))
     return t.derived("patient_time_zone", build)
 
 
@@ -241,11 +234,10 @@ def known_zone(t: Tables, column: str) -> F.Column:
     return F.when(zone.isin(names) | zone.rlike(r"^[+-](0\d|1[0-7]):[0-5]\d$"), zone)
 
 
-def first_copies(t: Tables, *extra: str) -> DataFrame:
-    """The earliest copy of each reading of a real patient."""
+def first_copies(t: Tables, people: DataFrame, *extra: str) -> DataFrame:
+    """The earliest copy of each reading of ``people``, with their columns."""
     # Patients first: a copy sent under an unknown device must not win.
-    own = vital_rows(t, *extra).filter(F.col("vital_id").isNotNull()).join(
-        active_patients(t).select("source_id"), "source_id", "left_semi")
+    own = vital_rows(t, *extra).drop("time_zone").filter(F.col("vital_id").isNotNull()).join(people, "source_id")
     return earliest_per_key(own, ["vital_id"], "received_at", "event_id")
 
 
@@ -253,9 +245,8 @@ def local_day(t: Tables) -> DataFrame:
     """Each distinct reading of a real patient with its local time and care day."""
     def build():
         zones = patient_time_zone(t).select("source_id", known_zone(t, "time_zone").alias("zone"))
-        joined = first_copies(t).join(zones, "source_id", "inner")
         local_ts = F.from_utc_timestamp(F.col("event_ts"), F.col("zone"))
-        return joined.select(
+        return first_copies(t, zones).select(
             "vital_id", "source_id", "vital_type", "entry_method", "event_ts",
             local_ts.alias("local_ts"),
             care_day(local_ts).alias("care_day"),
@@ -297,7 +288,7 @@ METADATA_KEYS = {"device": "treatmentDevice", "region": "patientRegion"}
 
 def _reading_metadata(t: Tables) -> DataFrame:
     """Readings with their metadata record as a map, null where it is no JSON object."""
-    return t.derived("reading_metadata", lambda: first_copies(t, "source_metadata").select(
+    return t.derived("reading_metadata", lambda: first_copies(t, active_patients(t).select("source_id"), "source_metadata").select(
         "vital_id", "source_id", "event_ts", F.col("source_metadata").alias("metadata"),
         F.from_json("source_metadata", "map<string,string>").alias("record")))
 
