@@ -9,6 +9,7 @@ reads a text again.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +17,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm import blocks, words
-from carelens.llm.store import input_table
+from carelens.llm.store import input_table, saved
 
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 LETTERS = words.NOT_SPACE & ~words.byte_class((0x80, 0xBF))  # the first byte of each character in a word
 LINE = ~words.byte_class((0x0A, 0x0A))
+LETTER = words.byte_class((0x41, 0x5A), (0x61, 0x7A), (0xC3, 0xFF))  # letters, and whatever is not ASCII
 REPEAT_WINDOW = 8
+BULLETS, ELLIPSES = (b"-", b"*", "\u2022".encode()), (b"...", "\u2026".encode())
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
-
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words",
+            "n_letter_words", "n_bullet_lines", "n_ellipsis_lines")
 
 
 def rules() -> dict[str, Column]:
@@ -36,12 +39,16 @@ def rules() -> dict[str, Column]:
         "symbols": 100 * F.col("n_symbols") > 40 * n,
         "repeated_lines": (F.col("n_dup_lines") >= 4) & (100 * F.col("n_dup_lines") > 30 * F.col("n_lines")),
         "word_length": (F.col("word_chars") < 2 * n) | (F.col("word_chars") > 15 * n),
+        "few_letters": 100 * F.col("n_letter_words") < 80 * n,
+        "bullets": 100 * F.col("n_bullet_lines") > 90 * F.col("n_lines"),
+        "ellipses": 100 * F.col("n_ellipsis_lines") > 30 * F.col("n_lines"),
     }
 
 
 POLICIES = {
     "base": ("too_short", "repeated_words"),
     "v1": ("too_short", "repeated_words", "symbols", "repeated_lines", "word_length"),
+    "v2": ("too_short", "repeated_words", "symbols", "repeated_lines", "word_length", "few_letters", "bullets", "ellipses"),
 }
 
 
@@ -56,6 +63,18 @@ def _per_text(marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(sums[offsets])
 
 
+def _holds(data: np.ndarray, start: np.ndarray, texts: tuple[bytes, ...]) -> np.ndarray:
+    """Where one of ``texts`` stands in ``data`` at ``start``; a negative start holds none."""
+    found = np.zeros(len(start), bool)
+    for text in texts:
+        fits = (start >= 0) & (start + len(text) <= len(data))
+        same = fits.copy()
+        for i, byte in enumerate(text):
+            same[fits] &= data[start[fits] + i] == byte
+        found |= same
+    return found
+
+
 def measure(column: pa.Array) -> dict[str, np.ndarray]:
     data, offsets = words.text_bytes(column)
     found = words.find_words(data, offsets, words.NOT_SPACE)
@@ -72,6 +91,15 @@ def measure(column: pa.Array) -> dict[str, np.ndarray]:
     twice = blocks.in_several(words.mixed(keys + found.text[at].astype(np.uint64)), None, None)
     repeated = words.covered(at[twice], REPEAT_WINDOW, len(found.start))
     size = len(offsets) - 1
+    np.cumsum(LETTER[data], out=sums[1:])
+    lettered = sums[found.end] > sums[found.start]
+    # The first and the last word of each line that has one.
+    begins = found.start[np.searchsorted(found.start, lines.start[written])]
+    ends = found.end[np.searchsorted(found.end, lines.end[written], "right") - 1]
+    trailing = np.zeros(len(ends), bool)
+    for text in ELLIPSES:
+        at = ends - len(text)
+        trailing |= _holds(data, np.where(at >= lines.start[written], at, -1), (text,))
     return {
         "n_words": found.counts,
         "word_chars": _per_text(LETTERS[data], offsets),
@@ -79,6 +107,9 @@ def measure(column: pa.Array) -> dict[str, np.ndarray]:
         "n_lines": np.bincount(line_text, minlength=size),
         "n_dup_lines": np.bincount(line_text[order[~new]], minlength=size),
         "n_repeat_words": np.bincount(found.text[repeated], minlength=size),
+        "n_letter_words": np.bincount(found.text[lettered], minlength=size),
+        "n_bullet_lines": np.bincount(line_text[_holds(data, begins, BULLETS)], minlength=size),
+        "n_ellipsis_lines": np.bincount(line_text[trailing], minlength=size),
     }
 
 
@@ -109,11 +140,14 @@ def passes(policy: str) -> Column:
     return F.col("failed").bitwiseAND(F.lit(policy_mask(policy))) == 0
 
 
-def ablation(ledger: DataFrame, policy: str) -> DataFrame:
-    """Per rule of a policy: documents that fail it, and that only it rejects."""
+def ablation(ledger: DataFrame, policy: str, documents: str | None = None) -> DataFrame:
+    """Per rule of a policy: documents that fail it, and that only it rejects.
+
+    ``documents`` names the column with their number where the ledger is summed up.
+    """
     names = list(rules())
     hit = F.col("failed").bitwiseAND(F.lit(policy_mask(policy)))
-    sets = ledger.groupBy(hit.alias("hit")).count()
+    sets = ledger.groupBy(hit.alias("hit")).agg(F.sum(documents or F.lit(1)).alias("count"))
     one = [F.struct(F.lit(rule).alias("rule"), F.lit(1 << names.index(rule)).cast("long").alias("bit")) for rule in POLICIES[policy]]
     return (sets.select("hit", "count", F.explode(F.array(*one)).alias("r")).groupBy(F.col("r.rule").alias("rule")).agg(
         F.sum(F.when(F.col("hit").bitwiseAND(F.col("r.bit")) != 0, F.col("count")).otherwise(0)).alias("failed"),
@@ -128,6 +162,16 @@ def quality_rules(spark: SparkSession, path: str, policy: str = "v1") -> DataFra
                          (~passes("base")).alias("base_failed"), (passes("base") & passes(policy)).alias("kept"), "failed")
 
 
+def quality_ablation(spark: SparkSession, path: str) -> DataFrame:
+    """What each rule of each policy costs: ``policy``, ``rule``, documents that fail it, and that only it rejects.
+
+    The texts are measured once; all policies read the same ledger.
+    """
+    ledger = quality_ledger(input_table(spark, path, "documents").select("text")).groupBy("failed").count()
+    ledger = saved(ledger.withColumnRenamed("count", "documents"), "quality_ledger")
+    return reduce(DataFrame.unionByName, (ablation(ledger, p, "documents").select(F.lit(p).alias("policy"), "rule", "failed", "failed_alone") for p in POLICIES))
+
+
 def keep_good(docs: DataFrame, policy: str = "v1") -> DataFrame:
     """The documents that a policy keeps, with their own columns only."""
     return quality_ledger(docs).where(passes(policy)).select("row.*")

@@ -3,8 +3,9 @@
 A suffix array lists the places of a text in the order of the strings that start
 there, so equal strings stand side by side.  One array over a corpus could not
 take in new text without being rebuilt.  Here each new batch gets a small array
-of its own, and arrays of like size are merged, as in a log-structured index: a
-string takes part in few merges however many batches come.
+of its own, which is scanned against the arrays so far; long matches show there.
+Arrays of like size are merged, as in a log-structured index: a string takes part
+in few merges however many batches come.
 
 Only strings that can repeat are indexed.  Every string of the given length has a
 least short gram in it, by hash.  Equal strings have the same least gram, so runs
@@ -29,22 +30,54 @@ RUN = np.dtype([("doc", "<i8"), ("start", "<i8"), ("size", "<i8")])
 
 
 class SuffixLevels:
-    """Suffix arrays of geometrically growing size over strings of one length."""
+    """Suffix arrays of geometrically growing size over strings of one length.
 
-    def __init__(self):
+    ``rank`` orders all places of the corpus part that is indexed.  A level holds
+    sorted, distinct strings, each with the first place it is known to start at.
+    """
+
+    def __init__(self, rank: np.ndarray):
+        self.rank = rank
+        self.later = np.zeros(len(rank), bool)
         self.levels: list[tuple[np.ndarray, np.ndarray]] = []
+        self.twins: list[tuple[np.ndarray, np.ndarray]] = []
 
     def add(self, strings: np.ndarray, places: np.ndarray) -> None:
-        """Sort a batch into an array of its own and merge it with levels no larger than itself."""
-        order = np.argsort(strings, kind="stable")
-        new = strings[order], places[order]
-        while self.levels and len(self.levels[-1][0]) <= 2 * len(new[0]):
-            new = self._merge(self.levels.pop(), new)
-        self.levels.append(new)
+        """Index a batch: sort it, scan it against every level for matches, and keep what is new.
+
+        A string that a level holds never enters another one.  Levels no larger
+        than the new one are then merged with it.
+        """
+        order = np.argsort(self.rank[places], kind="stable")
+        order = order[np.argsort(strings[order], kind="stable")]
+        strings, places = strings[order], places[order]
+        new = np.ones(len(strings), bool)
+        new[1:] = strings[1:] != strings[:-1]
+        self._settle(places[~new], places[new][np.cumsum(new)[~new] - 1])
+        strings, places = strings[new], places[new]
+        for held, first in self.levels:
+            at = np.minimum(np.searchsorted(held, strings), len(held) - 1)
+            match = held[at] == strings
+            at, own = at[match], places[match]
+            old, earlier = first[at], self.rank[own] < self.rank[first[at]]
+            first[at[earlier]] = own[earlier]
+            self._settle(np.where(earlier, old, own), np.where(earlier, own, old))
+            strings, places = strings[~match], places[~match]
+        level = strings, places
+        while self.levels and len(self.levels[-1][0]) <= 2 * len(level[0]):
+            level = self._merge(self.levels.pop(), level)
+        if len(level[0]):
+            self.levels.append(level)
+
+    def _settle(self, places: np.ndarray, firsts: np.ndarray) -> None:
+        """``places`` hold the strings of ``firsts`` again: they come later, unless both stand at the same rank."""
+        same = self.rank[places] == self.rank[firsts]
+        self.later[places[~same]] = True
+        self.twins.append((places[same], firsts[same]))
 
     @staticmethod
     def _merge(old, new):
-        """Scan two sorted arrays side by side."""
+        """Merge two sorted arrays."""
         at = np.searchsorted(old[0], new[0], side="right") + np.arange(len(new[0]))
         rest = np.ones(len(old[0]) + len(new[0]), bool)
         rest[at] = False
@@ -55,12 +88,11 @@ class SuffixLevels:
             out.append(both)
         return tuple(out)
 
-    def matches(self) -> tuple[np.ndarray, np.ndarray]:
-        """All places in suffix order, and where each new string begins."""
-        while len(self.levels) > 1:
-            self.levels.append(self._merge(self.levels.pop(-2), self.levels.pop()))
-        strings, places = self.levels[0]
-        return places, np.concatenate([[True], strings[1:] != strings[:-1]])
+    def repeats(self) -> np.ndarray:
+        """Which places hold a string that starts earlier elsewhere."""
+        for places, firsts in reversed(self.twins):  # a twin shares the lot of its first place
+            self.later[places] |= self.later[firsts]
+        return self.later
 
 
 def least_in_window(values: np.ndarray, size: int) -> np.ndarray:
@@ -128,31 +160,24 @@ def _spread(start: np.ndarray, size: np.ndarray) -> np.ndarray:
 def _earlier(length: int):
     """Tell senders which of their strings also start earlier."""
     def bucket(table: pa.Table) -> pa.Table:
-        levels, runs, counts, at = SuffixLevels(), [], [], 0
-        for raw, vals in zip(table["keys"].to_pylist(), table["vals"].to_pylist()):
-            run = blocks.unpacked(vals, RUN) if vals else np.empty(0, RUN)
-            count = int(run["size"].sum())
+        runs = [blocks.unpacked(vals, RUN) if vals else np.empty(0, RUN) for vals in table["vals"].to_pylist()]
+        counts = [int(run["size"].sum()) for run in runs]
+        run = np.concatenate(runs)
+        doc, start = np.repeat(run["doc"], run["size"]), _spread(run["start"], run["size"])
+        order = np.lexsort((start, doc))
+        fresh = np.ones(len(doc), bool)
+        fresh[1:] = (doc[order[1:]] != doc[order[:-1]]) | (start[order[1:]] != start[order[:-1]])
+        rank = np.empty(len(doc), np.int64)
+        rank[order] = np.cumsum(fresh)
+        levels, at = SuffixLevels(rank), 0
+        for raw, own, count in zip(table["keys"].to_pylist(), runs, counts):
             if count:
-                reach = run["size"] + length - 1
-                text = np.frombuffer(raw, np.uint8)
-                starts = _spread(np.cumsum(reach) - reach, run["size"])
-                strings = np.lib.stride_tricks.sliding_window_view(text, length)[starts].view(f"S{length}").reshape(-1)
-                levels.add(strings, np.arange(at, at + count))
-            runs.append(run)
-            counts.append(count)
+                reach = own["size"] + length - 1
+                starts = _spread(np.cumsum(reach) - reach, own["size"])
+                text = np.lib.stride_tricks.sliding_window_view(np.frombuffer(raw, np.uint8), length)
+                levels.add(text[starts].view(f"S{length}").reshape(-1), np.arange(at, at + count))
             at += count
-        later = np.zeros(at, bool)
-        if at:
-            run = np.concatenate(runs)
-            doc, start = np.repeat(run["doc"], run["size"]), _spread(run["start"], run["size"])
-            order = np.lexsort((start, doc))
-            rank = np.empty(at, np.int64)
-            fresh = np.ones(at, bool)
-            fresh[1:] = (doc[order[1:]] != doc[order[:-1]]) | (start[order[1:]] != start[order[:-1]])
-            rank[order] = np.cumsum(fresh)
-            places, new = levels.matches()
-            first = np.minimum.reduceat(rank[places], np.flatnonzero(new))
-            later[places] = rank[places] > first[np.cumsum(new) - 1]
+        later = levels.repeats()
         cuts = np.concatenate([[0], np.cumsum(counts)]).astype(int)
         return pa.table({"block": table["block"], "bucket": table["bucket"], "note": table["note"],
                          "reply": pa.array([np.packbits(later[a:b]).tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})

@@ -6,13 +6,14 @@ import math
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 
 from carelens.llm import blocks
 from carelens.llm.line_dedup import drop_frequent_lines, frequent_lines_removed
 from carelens.llm.near_duplicates import keep_one_of_each, link_counts, links_in_crowds, near_duplicate_classes, shingle_sets, signature
 from carelens.llm.substring_dedup import repeated_words
-from carelens.llm.suffix_dedup import repeated_strings
+from carelens.llm.suffix_dedup import SuffixLevels, repeated_strings
 
 SPACE = " \t\n\x0b\x0c\r"
 
@@ -192,3 +193,18 @@ def test_of_copies_with_equal_or_no_ids_one_stays(spark):
     kept = keep_one_of_each(docs)
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, "g h"), (3, "a b c d e f"), (4, ""), (4, "")]
+
+
+def test_batches_scanned_against_levels_find_every_repeat():
+    rng = random.Random(12)
+    strings = ["".join(rng.choice("ab") for _ in range(7)) for _ in range(900)]
+    rank = np.array([rng.randrange(700) for _ in strings])  # some places share a rank
+    levels, at = SuffixLevels(rank), 0
+    while at < len(strings):
+        end = min(len(strings), at + rng.choice([1, 5, 40, 120]))
+        levels.add(np.array(strings[at:end], "S7"), np.arange(at, end))
+        at = end
+    least = {s: min(r for t, r in zip(strings, rank) if t == s) for s in set(strings)}
+    assert levels.repeats().tolist() == [bool(r > least[s]) for s, r in zip(strings, rank)]
+    held = [s for level, _ in levels.levels for s in level.tolist()]
+    assert len(held) == len(set(held)) == len(least)
