@@ -52,6 +52,7 @@ active_at_least_n = job(adherence.active_at_least_n)
 rolling7_missed = job(adherence.rolling7_missed)
 streaks = job(adherence.streaks)
 entry_profile = job(adherence.entry_profile)
+entry_pattern_bands = job(adherence.entry_pattern_bands)
 worst_weekday = job(adherence.worst_weekday)
 latest_status = job(adherence.latest_status)
 missed_breakdown = job(adherence.missed_breakdown)
@@ -125,6 +126,7 @@ churn_risk = job(risk.churn_risk)
 error_ratio = job(device_logs.error_ratio)
 error_breakdown = job(device_logs.error_breakdown)
 retry_avg = job(device_logs.retry_avg)
+bluetooth_tries = job(device_logs.bluetooth_tries)
 next_action_mode = job(device_logs.next_action_mode)
 next_actions_list = job(device_logs.next_actions_list)
 error_days = job(device_logs.error_days)
@@ -142,6 +144,7 @@ program_progress = job(engagement.program_progress)
 task_counts_last7 = job(engagement.task_counts_last7)
 daily_task_counts = job(engagement.daily_task_counts)
 weekly_active_list = job(engagement.weekly_active_list)
+weekly_events_by_type = job(engagement.weekly_events_by_type)
 onboarding_answers = job(engagement.onboarding_answers)
 onboarding_fields = job(engagement.onboarding_fields)
 activation_days_rolling = job(activation.activation_days_rolling)

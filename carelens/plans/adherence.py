@@ -299,6 +299,21 @@ def entry_profile(t: Tables) -> DataFrame:
     return t.derived("entry_profile", build)
 
 
+# Lowest share of the readings for each degree of use; the last is exclusive.
+ENTRY_BANDS = [(1.0, "{} only"), (0.9, "Mostly {}"), (0.75, "Heavy {}"), (0.6, "Medium {}"), (0.5, "Light {}")]
+
+
+def entry_pattern_bands(t: Tables) -> DataFrame:
+    """Per patient, how much the preferred way of entering readings dominates, in eleven bands."""
+    def bands(share: str, method: str) -> list[tuple[F.Column, str]]:
+        return [(F.col(share) > low if low == 0.5 else F.col(share) >= low, label.format(method)) for low, label in ENTRY_BANDS]
+
+    label = F.when(F.col("manual_share") == F.col("bluetooth_share"), "Equally used")
+    for condition, name in bands("bluetooth_share", "Bluetooth") + bands("manual_share", "Manual"):
+        label = label.when(condition, name)
+    return entry_profile(t).select("source_id", "manual_share", "bluetooth_share", label.otherwise("Other").alias("entry_band"))
+
+
 def worst_weekday(t: Tables) -> DataFrame:
     def build():
         s = adherence_status(t)

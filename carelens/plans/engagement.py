@@ -223,6 +223,19 @@ def onboarding_answers(t: Tables) -> DataFrame:
     return latest.select(*cols)
 
 
+def weekly_events_by_type(t: Tables, week_start: dt.date = dt.date(2024, 12, 23), types: list[str] | None = None,
+                          clinic_ids: list[int] | None = None) -> DataFrame:
+    """What each patient did in a week: events of each type with the first and last time, for all or chosen types and clinics."""
+    day = F.to_date("event_ts")
+    events = patient_events(t, types).filter((day >= F.lit(week_start)) & (day < F.date_add(F.lit(week_start), 7))).distinct()
+    clinics = active_patients(t).select("client_id", "clinic_id")
+    if clinic_ids is not None:
+        clinics = clinics.filter(F.col("clinic_id").isin(clinic_ids))
+    per_type = events.groupBy("client_id", "type").agg(
+        F.count(F.lit(1)).alias("events"), F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"))
+    return per_type.join(clinics, "client_id").select("client_id", "clinic_id", "type", "events", "first_ts", "last_ts")
+
+
 # Where onboarding answers are found, best place first: field, question, and the part of the answer.
 ONBOARDING_PATHS = [
     ("age", "Q-age", "text"), ("years", "Q-dialysis-years", "text"),
