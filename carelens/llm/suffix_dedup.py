@@ -26,9 +26,36 @@ from carelens.llm.store import input_table
 GRAM = 32
 SEGMENT = 1 << 19  # places looked at together
 PLACE_BITS = 20
+BATCH = 1 << 16  # strings indexed at a time
 RUN = np.dtype([("doc", "<i8"), ("start", "<i8"), ("size", "<i8")])
 
 
+def differ(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Where two arrays of strings of one length differ, compared by whole words."""
+    size = next(w for w in (8, 4, 2, 1) if a.itemsize % w == 0)
+    rows = (x.view(f"u{size}").reshape(len(x), x.itemsize // size) for x in (a, b))
+    return np.not_equal(*rows).any(axis=1)
+
+
+def string_order(strings: np.ndarray) -> np.ndarray:
+    """The order that sorts strings of one length: by their first 13 bytes as numbers, and in full only where those tie."""
+    if strings.itemsize < 16 or len(strings) >= 1 << 24 or not len(strings):
+        return np.argsort(strings, kind="stable")
+    head = strings.view(np.uint8).reshape(len(strings), -1)[:, :16].copy().view(">u8").astype(np.uint64)
+    order = np.argsort(head[:, 0])
+    first = head[order, 0]
+    key = np.concatenate([[0], np.cumsum(first[1:] != first[:-1])]).astype(np.uint64) << np.uint64(40) | head[order, 1] >> np.uint64(24)
+    again = np.argsort(key)
+    order, key = order[again], key[again]
+    whole, tied = np.take(strings, order), key[1:] == key[:-1]
+    group = np.concatenate([[0], np.cumsum(~tied)])
+    mixed = np.zeros(group[-1] + 1, bool)
+    mixed[group[1:][tied & differ(whole[1:], whole[:-1])]] = True
+    unsure = np.flatnonzero(mixed[group])
+    order[unsure] = order[unsure][np.argsort(whole[unsure], kind="stable")]
+    return order
+
+
 class SuffixLevels:
     """Suffix arrays of geometrically growing size over strings of one length.
 
@@ -48,21 +75,23 @@ class SuffixLevels:
         A string that a level holds never enters another one.  Levels no larger
         than the new one are then merged with it.
         """
-        order = np.argsort(self.rank[places], kind="stable")
-        order = order[np.argsort(strings[order], kind="stable")]
-        strings, places = strings[order], places[order]
+        order = string_order(strings)
+        strings, places = np.take(strings, order), places[order]  # several times as fast as an index here
         new = np.ones(len(strings), bool)
-        new[1:] = strings[1:] != strings[:-1]
-        self._settle(places[~new], places[new][np.cumsum(new)[~new] - 1])
+        new[1:] = differ(strings[1:], strings[:-1])
+        group = np.cumsum(new) - 1
+        places = places[np.argsort((group << 40) + self.rank[places])]  # the first place of each string leads
+        self._settle(places[~new], places[new][group[~new]])
         strings, places = strings[new], places[new]
         for held, first in self.levels:
             at = np.minimum(np.searchsorted(held, strings), len(held) - 1)
-            match = held[at] == strings
+            match = ~differ(np.take(held, at), strings)
             at, own = at[match], places[match]
             old, earlier = first[at], self.rank[own] < self.rank[first[at]]
             first[at[earlier]] = own[earlier]
             self._settle(np.where(earlier, old, own), np.where(earlier, own, old))
-            strings, places = strings[~match], places[~match]
+            if match.any():
+                strings, places = strings[~match], places[~match]
         level = strings, places
         while self.levels and len(self.levels[-1][0]) <= 2 * len(level[0]):
             level = self._merge(self.levels.pop(), level)
@@ -169,14 +198,17 @@ def _earlier(length: int):
         fresh[1:] = (doc[order[1:]] != doc[order[:-1]]) | (start[order[1:]] != start[order[:-1]])
         rank = np.empty(len(doc), np.int64)
         rank[order] = np.cumsum(fresh)
-        levels, at = SuffixLevels(rank), 0
-        for raw, own, count in zip(table["keys"].to_pylist(), runs, counts):
+        levels, at, batch = SuffixLevels(rank), 0, []
+        for i, (raw, own, count) in enumerate(zip(table["keys"].to_pylist(), runs, counts), 1):
             if count:
                 reach = own["size"] + length - 1
                 starts = _spread(np.cumsum(reach) - reach, own["size"])
                 text = np.lib.stride_tricks.sliding_window_view(np.frombuffer(raw, np.uint8), length)
-                levels.add(text[starts].view(f"S{length}").reshape(-1), np.arange(at, at + count))
-            at += count
+                batch.append(text[starts].view(f"S{length}").reshape(-1))
+            size = sum(map(len, batch))
+            if size >= BATCH or (size and i == len(runs)):
+                levels.add(np.concatenate(batch), np.arange(at, at + size))
+                at, batch = at + size, []
         later = levels.repeats()
         cuts = np.concatenate([[0], np.cumsum(counts)]).astype(int)
         return pa.table({"block": table["block"], "bucket": table["bucket"], "note": table["note"],

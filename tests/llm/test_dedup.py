@@ -196,13 +196,17 @@ def test_of_copies_with_equal_or_no_ids_one_stays(spark):
 
 
 def test_batches_scanned_against_levels_find_every_repeat():
-    rng = random.Random(12)
-    strings = ["".join(rng.choice("ab") for _ in range(7)) for _ in range(900)]
+    for size in (7, 20):
+        repeats_by_levels(random.Random(size), size)
+
+
+def repeats_by_levels(rng, size):
+    strings = [rng.choice(["", "a" * (size - 7)]).ljust(size - 7, "b") + "".join(rng.choice("ab") for _ in range(7)) for _ in range(900)]
     rank = np.array([rng.randrange(700) for _ in strings])  # some places share a rank
     levels, at = SuffixLevels(rank), 0
     while at < len(strings):
         end = min(len(strings), at + rng.choice([1, 5, 40, 120]))
-        levels.add(np.array(strings[at:end], "S7"), np.arange(at, end))
+        levels.add(np.array(strings[at:end], f"S{size}"), np.arange(at, end))
         at = end
     least = {s: min(r for t, r in zip(strings, rank) if t == s) for s in set(strings)}
     assert levels.repeats().tolist() == [bool(r > least[s]) for s, r in zip(strings, rank)]
