@@ -12,16 +12,29 @@ from pyspark.sql import functions as F
 from carelens.streaming.storage import run_folder
 
 PACKAGE = Path(__file__).parents[1]
+TEXTS_AT_A_TIME = 2000
 _SHIPPED: set[str] = set()
 
 
-def input_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """An input table of a corpus job; executors without this package get it as a file."""
+def prepare_corpus(spark: SparkSession) -> None:
+    """Ready a session for corpus jobs.
+
+    Python workers get few texts at a time, as these can be long.  Executors
+    without this package get it as a file.
+    """
+    at_a_time = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if int(spark.conf.get(at_a_time)) not in range(1, TEXTS_AT_A_TIME + 1):
+        spark.conf.set(at_a_time, TEXTS_AT_A_TIME)
     application = spark.sparkContext.applicationId
     if application not in _SHIPPED:
         archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='carelens-')}/{PACKAGE.name}", "zip", PACKAGE.parent, PACKAGE.name)
         spark.sparkContext.addPyFile(archive)
         _SHIPPED.add(application)
+
+
+def input_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """An input table of a corpus job."""
+    prepare_corpus(spark)
     return spark.read.parquet(f"{path}/{name}.parquet")
 
 
