@@ -120,13 +120,15 @@ def quality_ledger(docs: DataFrame, text_col: str = "text") -> DataFrame:
     word that equal an earlier line, ``n_repeat_words`` the words in runs of
     eight that the text holds twice or more.
     """
+    place = docs.columns.index(text_col)
+
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in words.slices(batches, "text"):
+        texts = (pa.record_batch({"row": b["row"], "text": b["row"].field(place).cast(pa.string())}) for b in batches)
+        for part in words.slices(texts, "text"):
             yield pa.record_batch({"row": part["row"], **{k: v.astype(np.int64) for k, v in measure(part["text"]).items()}})
 
-    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
-                         F.col(f"`{text_col}`").cast("string").alias("text"))
-    schema = packed.select("row").schema
+    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    schema = packed.schema
     for name in MEASURES:
         schema = schema.add(name, "long")
     bits = [F.when(fails, F.lit(1 << bit)).otherwise(F.lit(0)) for bit, fails in enumerate(rules().values())]

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.llm.store import saved
+from carelens.llm.store import few_texts_at_a_time, saved
 
 WORD = re.compile(rb"(?:[a-z]+|\xc3[\x80-\xbf])+")  # a-z and the letters from U+00C0 to U+00FF, in UTF-8
 HELD = 1 << 18  # distinct words a task counts before it hands them on
@@ -183,7 +183,8 @@ def spelling_variants(docs: DataFrame, text_col: str = "text", least: int = 6, m
     the first in code-point order) if it is at least ``times`` as frequent, else
     null; ``root`` follows forms to the last.  A null or empty text has no words.
     """
-    words = saved(word_counts(docs, text_col, least).where(F.col("n") >= min_count), "words")
+    with few_texts_at_a_time(docs.sparkSession):
+        words = saved(word_counts(docs, text_col, least).where(F.col("n") >= min_count), "words")
     best = near_words(words).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("n"), "near")).alias("best"))
     is_form = -F.col("best.n") >= times * F.col("n")
     found = saved(words.join(best, "word", "left").select(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +18,20 @@ TEXTS_AT_A_TIME = 2000
 _SHIPPED: set[str] = set()
 
 
-def prepare_corpus(spark: SparkSession) -> None:
-    """Ready a session for corpus jobs.
+@contextmanager
+def few_texts_at_a_time(spark: SparkSession) -> Iterator[None]:
+    """Hand Python workers small batches while a job runs that holds a whole batch in memory."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, TEXTS_AT_A_TIME)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
-    Python workers get few texts at a time, as these can be long.  Executors
-    without this package get it as a file.
-    """
-    at_a_time = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if int(spark.conf.get(at_a_time)) not in range(1, TEXTS_AT_A_TIME + 1):
-        spark.conf.set(at_a_time, TEXTS_AT_A_TIME)
+
+def ship_package(spark: SparkSession) -> None:
+    """Give executors this package as a file; they need not have it."""
     application = spark.sparkContext.applicationId
     if application not in _SHIPPED:
         archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='carelens-')}/{PACKAGE.name}", "zip", PACKAGE.parent, PACKAGE.name)
@@ -34,7 +41,7 @@ def prepare_corpus(spark: SparkSession) -> None:
 
 def input_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """An input table of a corpus job."""
-    prepare_corpus(spark)
+    ship_package(spark)
     return spark.read.parquet(f"{path}/{name}.parquet")
 
 
