@@ -14,12 +14,12 @@ from carelens.llm.line_dedup import drop_frequent_lines
 from carelens.llm.near_duplicates import keep_one_of_each
 from carelens.llm.quality_rules import keep_good
 from carelens.llm.source_mix import emit_mix
-from carelens.llm.store import input_table, prepare_corpus, saved
+from carelens.llm.store import input_table, saved, ship_package
 
 
 def quality(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Documents that break a quality rule go."""
-    prepare_corpus(spark)
+    ship_package(spark)
     return keep_good(docs)
 
 
