@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 
-from carelens import jobs
+from carelens import jobs, session
 
 
 def _parts(spark, folder: str) -> pd.DataFrame:
@@ -45,3 +45,12 @@ def test_cohort_profile_is_the_join_of_its_parts(spark, sf001):
 
 def test_cohort_profile_on_odd_rows(spark, odd):
     _check(spark, odd)
+
+
+def test_tasks_get_few_rows_however_many_partitions_the_session_asks_for(spark, sf001, monkeypatch):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    monkeypatch.setitem(session.FINE_SHUFFLES, key, "4k")
+    monkeypatch.setitem(session.FINE_SHUFFLES, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k")
+    assert jobs.cohort_profile(spark, sf001).rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spark.conf.get(key) == before
