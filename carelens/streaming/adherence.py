@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 
 from carelens.plans.adherence import SHORT, cohort, daily_counts, timeline_rows
 from carelens.plans.ingest import SETTINGS, VITAL
+from carelens.session import fine_shuffles
 from carelens.sources.tables import Tables
 
 # Arrival time that stands for "unknown": such events join the last batch.
@@ -131,6 +132,14 @@ def merge_batch(spark: SparkSession, path: str, seen: DataFrame, batch: DataFram
     done = last_progress(spark, state)
     if done is not None and done.received_upto >= received_upto:
         return False
+    with fine_shuffles(spark):
+        _merge(spark, path, seen, batch, received_upto, target, state, done)
+    return True
+
+
+def _merge(spark: SparkSession, path: str, seen: DataFrame, batch: DataFrame,
+           received_upto: dt.datetime, target: str, state: str, done) -> None:
+    """Merge a batch that follows the progress row ``done``."""
     number = 0 if done is None else done.batch + 1
     previous = None if done is None else done.batch
     old_last = None if done is None else done.last_day
@@ -193,7 +202,6 @@ def merge_batch(spark: SparkSession, path: str, seen: DataFrame, batch: DataFram
 
     record = spark.createDataFrame([(number, received_upto, new_last)], PROGRESS_SCHEMA)
     record.coalesce(1).write.mode("append").parquet(os.path.join(state, "progress"))
-    return True
 
 
 def read_daily_table(spark: SparkSession, target: str) -> DataFrame:

@@ -12,7 +12,7 @@ import tempfile
 
 import pytest
 
-from carelens import jobs
+from carelens import jobs, session
 from carelens.sources.tables import Tables
 from carelens.streaming import adherence
 
@@ -47,3 +47,14 @@ def test_rerun_changes_nothing_and_progress_is_recorded(spark, odd):
     assert isinstance(done.last_day, dt.date)
     assert_same(adherence.read_daily_table(spark, target),
                 jobs.adherence_daily(spark, odd).toPandas())
+
+
+def test_tasks_get_few_rows_however_many_partitions_the_session_asks_for(spark, sf0001, monkeypatch):
+    for key in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"):
+        monkeypatch.setitem(session.FINE_SHUFFLES, f"spark.sql.adaptive.{key}", "1k")
+    raw = Tables(spark, sf0001).app_events
+    target, state = _folders()
+    adherence.merge_in_batches(spark, sf0001, raw, [adherence.NEVER], target, state)
+    # Empty partitions write no file, so the number in a file's name tells how many there were.
+    parts = [int(f.split("-")[1]) for f in os.listdir(os.path.join(state, "counts", "v0")) if f.endswith(".parquet")]
+    assert max(parts) >= int(spark.conf.get("spark.sql.shuffle.partitions"))
