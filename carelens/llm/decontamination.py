@@ -3,9 +3,10 @@
 Every slice of documents stores, per term, the positions it occurs at.  A phrase
 is looked up from its rarest term: that term's positions, shifted to where the
 phrase would begin, are intersected with the shifted positions of the next
-rarest, until a list is empty or all terms agree.  The index is written once and
-searched by every batch of benchmark phrases, so neither the corpus nor a large
-benchmark has to fit anywhere.
+rarest, until a list is empty or all terms agree.  A large benchmark is searched in
+batches of phrases, for which the index is written once, so neither the corpus nor
+the benchmark has to fit anywhere.  If all phrases fit one batch, each slice is
+searched as soon as it is indexed, and its postings never leave the task.
 """
 
 from __future__ import annotations
@@ -15,13 +16,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm import blocks, words
-from carelens.llm.store import input_table, keyed, saved
+from carelens.llm.store import few_texts_at_a_time, input_table, keyed, saved
 
-INDEX = "doc_ids binary, first binary, terms binary, ends binary, positions binary"
+INDEX = "slice long, doc_ids binary, first binary, terms binary, ends binary, positions binary"
 FOUND = "slice long, place int, doc_id long, n_words long, hits array<int>, items array<string>, near_items array<string>"
 CANDIDATES = 1 << 20  # positions intersected at a time
 
@@ -32,20 +34,25 @@ def _terms(column) -> tuple[words.Words, np.ndarray]:
     return found, found.hashes()
 
 
+def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first_slice = TaskContext.get().partitionId() << 33
+    for number, part in enumerate(words.slices(batches, "text")):
+        found, hashes = _terms(part["text"])
+        order, new = blocks.groups(hashes)
+        starts = np.flatnonzero(new)
+        row = (part["doc_id"].fill_null(blocks.ID_IF_NULL).to_numpy(zero_copy_only=False).astype(np.int64),
+               found.first.astype(np.int64), hashes[order[starts]], np.append(starts[1:], len(order))[:len(starts)], order.astype(np.uint32))
+        yield pa.record_batch([pa.array([first_slice + number], pa.int64()), *(pa.array([x.tobytes()], pa.binary()) for x in row)],
+                              names=["slice", "doc_ids", "first", "terms", "ends", "positions"])
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").cast("string").alias("text"))
+
+
 def positional_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Postings of all terms: one row per slice of documents, terms sorted, positions ascending."""
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in words.slices(batches, "text"):
-            found, hashes = _terms(part["text"])
-            order, new = blocks.groups(hashes)
-            starts = np.flatnonzero(new)
-            row = (part["doc_id"].fill_null(blocks.ID_IF_NULL).to_numpy(zero_copy_only=False).astype(np.int64),
-                   found.first.astype(np.int64), hashes[order[starts]], np.append(starts[1:], len(order))[:len(starts)], order.astype(np.uint32))
-            yield pa.record_batch([pa.array([x.tobytes()], pa.binary()) for x in row],
-                                  names=["doc_ids", "first", "terms", "ends", "positions"])
-
-    texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    return texts.mapInArrow(index, INDEX)
+    return _texts(docs, id_col, text_col).mapInArrow(_postings, INDEX)
 
 
 @dataclass
@@ -148,8 +155,7 @@ class Postings:
         return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def search(index: DataFrame, phrases: Phrases, slop: int) -> DataFrame:
-    """Every document's word count, the words hit, and the items that match exactly or nearly."""
+def _matches(phrases: Phrases, slop: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
@@ -175,7 +181,18 @@ def search(index: DataFrame, phrases: Phrases, slop: int) -> DataFrame:
                     **{c: pa.array([sorted(x.get(t, set()) - {None}) for t in texts], pa.list_(pa.string()))
                        for c, x in (("items", items), ("near_items", nearby))}})
 
-    return index.mapInArrow(find, FOUND)
+    return find
+
+
+def search(index: DataFrame, phrases: Phrases, slop: int) -> DataFrame:
+    """Every document's word count, the words hit, and the items that match exactly or nearly."""
+    return index.mapInArrow(_matches(phrases, slop), FOUND)
+
+
+def index_and_search(docs: DataFrame, phrases: Phrases, slop: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The same for documents that are searched only once, without storing their index."""
+    find = _matches(phrases, slop)
+    return _texts(docs, id_col, text_col).mapInArrow(lambda batches: find(_postings(batches)), FOUND)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 2, batch_bytes: int = 16 << 20,
@@ -187,17 +204,18 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop:
     to ``slop`` words off.  Null texts have no words, items without an id are
     found but not named, and rows with equal document ids are reported each.
     """
-    index = saved(positional_index(docs, id_col, text_col).withColumn("slice", F.monotonically_increasing_id()), "positional_index")
     items = benchmark.select(F.col(f"`{item_col}`").cast("string").alias("item"), F.col(f"`{item_text_col}`").cast("string").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     batches = max(1, -(-size // batch_bytes))
     if batches == 1:
-        return search(index, phrases_of(items.collect(), window), slop)
+        return index_and_search(docs, phrases_of(items.collect(), window), slop, id_col, text_col)
     # A large benchmark is searched a bounded batch at a time; each one's matches are stored.
+    index = saved(positional_index(docs, id_col, text_col), "positional_index")
     found = None
     for number in range(batches):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(batches)) == number).collect()
-        part = saved(search(index, phrases_of(rows, window), slop), "phrase_matches")
+        with few_texts_at_a_time(docs.sparkSession, 1):  # a row of the index holds a whole slice
+            part = saved(search(index, phrases_of(rows, window), slop), "phrase_matches")
         found = part if found is None else found.unionByName(part)
     merged = [F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("hits", "items", "near_items")]
     return found.groupBy("slice", "place", "doc_id", "n_words").agg(*merged)
@@ -217,5 +235,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark phrase."""
     rows, key = keyed(docs)
     found = contamination(rows.select(key, "text"), benchmark, id_col=key)
-    hit = saved(found.where(F.size("hits") > 0).select(F.col("doc_id").alias(key)), "contaminated")
+    with few_texts_at_a_time(docs.sparkSession):
+        hit = saved(found.where(F.size("hits") > 0).select(F.col("doc_id").alias(key)), "contaminated")
     return rows.join(hit, key, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))

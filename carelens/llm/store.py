@@ -19,11 +19,11 @@ _SHIPPED: set[str] = set()
 
 
 @contextmanager
-def few_texts_at_a_time(spark: SparkSession) -> Iterator[None]:
+def few_texts_at_a_time(spark: SparkSession, texts: int = TEXTS_AT_A_TIME) -> Iterator[None]:
     """Hand Python workers small batches while a job runs that holds a whole batch in memory."""
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(key)
-    spark.conf.set(key, TEXTS_AT_A_TIME)
+    spark.conf.set(key, texts)
     try:
         yield
     finally:
